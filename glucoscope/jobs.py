@@ -8,9 +8,13 @@ device-export tables it needs from ``tables_dir`` and composes operators from
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from glucoscope.functions import series as S
 from glucoscope.operators import modes, ranges
-from glucoscope.sources import ingest
+from glucoscope.plans import meals
+from glucoscope.session import work_dir
+from glucoscope.sources import ingest, sinks
 from glucoscope.sources.tables import read_table
 
 
@@ -89,3 +93,132 @@ def time_in_range_clinical(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_mode = modes.readings_by_mode(cgm_ingest(spark, tables_dir), switches, before_mode="manual")
     counts = ranges.kept_day_counts(by_mode, ranges.BandRules(range_floor=70.0))
     return ranges.range_report(counts, switches, average_over="all_days", fill="none")
+
+
+# ---------------------------------------------------------------- meals
+
+
+def _meal_tables(spark: SparkSession, tables_dir: str, min_events: int = meals.MIN_MEALS) -> dict[str, DataFrame]:
+    return meals.meal_pipeline(pump_ingest(spark, tables_dir), cgm_ingest(spark, tables_dir), min_events)
+
+
+def meal_intakes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pump entries that record a carbohydrate intake."""
+    return _meal_tables(spark, tables_dir)["intakes"]
+
+
+def isolated_meals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intakes with no further intake by the subject within two hours."""
+    return _meal_tables(spark, tables_dir)["meals"]
+
+
+def meal_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Isolated meals with their first later reading and 20 g carbohydrate label."""
+    return _meal_tables(spark, tables_dir)["anchors"]
+
+
+def meal_carb_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest and largest isolated-meal carbohydrates per subject."""
+    return meals.meal_carb_range(_meal_tables(spark, tables_dir)["meals"])
+
+
+def subject_meal_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subjects with enough isolated meals for windows to be built."""
+    return meals.subject_meal_eligibility(_meal_tables(spark, tables_dir)["meals"])
+
+
+def meal_window_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings from 30 minutes before to 2 hours after each eligible meal's anchor."""
+    return _meal_tables(spark, tables_dir)["window_rows"]
+
+
+def thinned_window_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window readings thinned to roughly one per five minutes."""
+    return _meal_tables(spark, tables_dir)["thinned"]
+
+
+def meal_window_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thinned readings per eligible meal window and whether it is complete."""
+    return meals.meal_window_completeness(_meal_tables(spark, tables_dir)["summaries"])
+
+
+def complete_meal_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One 30-reading series per complete meal window, with its label."""
+    return _meal_tables(spark, tables_dir)["series"]
+
+
+def _features(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    return meals.series_features(complete_meal_series(spark, tables_dir), **options)
+
+
+def meal_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The project's 17 meal features per complete window, written as a table keyed by subject and meal time."""
+    path = work_dir(spark, "meal_features")
+    sinks.write_keyed_table(_features(spark, tables_dir), path, ["subject_id", "meal_ts"])
+    return spark.read.parquet(path)
+
+
+def meal_features_conventional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meal features with a true interquartile range and peak magnitudes instead of peak indices."""
+    return _features(spark, tables_dir, iqr="quartiles", peaks="magnitude")
+
+
+def _series_select(spark: SparkSession, tables_dir: str, *cols) -> DataFrame:
+    return complete_meal_series(spark, tables_dir).select("subject_id", "meal_ts", *cols)
+
+
+def velocity_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum, maximum and mean step change of each meal series."""
+    lo, hi, mean = S.velocity("series")
+    return _series_select(spark, tables_dir, lo.alias("velocity_min"), hi.alias("velocity_max"), mean.alias("velocity_mean"))
+
+
+def acceleration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum, maximum and mean second difference of each meal series."""
+    lo, hi, mean = S.acceleration("series")
+    return _series_select(
+        spark, tables_dir, lo.alias("acceleration_min"), hi.alias("acceleration_max"), mean.alias("acceleration_mean")
+    )
+
+
+def series_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entropy in bits of each meal series normalised to sum 1."""
+    return _series_select(spark, tables_dir, S.value_entropy("series").alias("entropy"))
+
+
+def series_quartile_iqr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True interquartile range of each meal series."""
+    return _series_select(spark, tables_dir, S.quartile_iqr("series").alias("iqr"))
+
+
+def series_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All 30 DFT magnitudes of each meal series."""
+    return _series_select(spark, tables_dir, S.spectrum("series").alias("magnitudes"))
+
+
+def series_periodogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-sided 16-bin power spectrum of each meal series with the mean removed."""
+    return _series_select(spark, tables_dir, S.periodogram(S.spectrum("series")).alias("power"))
+
+
+def spectral_band_power(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean power in three frequency bands of each meal series."""
+    bands = S.band_means(S.periodogram(S.spectrum("series")))
+    return _series_select(spark, tables_dir, *[b.alias(f"psd{i + 1}") for i, b in enumerate(bands)])
+
+
+def top_spectral_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indices of the six strongest DFT bins of each meal series."""
+    top = S.top_bins(S.spectrum("series"))
+    return _series_select(spark, tables_dir, *[F.get(top, i).cast("int").alias(f"fft_max_{i + 1}") for i in range(6)])
+
+
+def top_spectral_magnitudes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six largest DFT magnitudes of each meal series."""
+    top = S.top_magnitudes(S.spectrum("series"))
+    return _series_select(spark, tables_dir, *[F.get(top, i).alias(f"mag_{i + 1}") for i in range(6)])
+
+
+def meal_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject, how many meals survive each stage from intake to complete window."""
+    return meals.meal_funnel(_meal_tables(spark, tables_dir))
