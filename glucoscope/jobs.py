@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucoscope.functions import series as S
-from glucoscope.operators import modes, ranges
-from glucoscope.plans import meals
+from glucoscope.operators import dbscan as dbscan_op
+from glucoscope.operators import evaluation, modes, ranges
+from glucoscope.plans import clustering, meals
 from glucoscope.session import work_dir
 from glucoscope.sources import ingest, sinks
 from glucoscope.sources.tables import read_table
@@ -222,3 +223,93 @@ def top_spectral_magnitudes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def meal_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject, how many meals survive each stage from intake to complete window."""
     return meals.meal_funnel(_meal_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- scaling and clustering
+
+
+def _scaled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scaled meal features, materialised once in the checkpoint folder for reuse by every fit."""
+    return clustering.standardize_features(_features(spark, tables_dir)).checkpoint(eager=True)
+
+
+def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 17 meal features scaled to zero mean and unit population deviation over all meals."""
+    return clustering.standardize_features(_features(spark, tables_dir))
+
+
+def feature_scaling_params(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, population deviation and count of each meal feature."""
+    return clustering.feature_scaling_params(_features(spark, tables_dir))
+
+
+def scaled_feature_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five scaled feature rows with the smallest subject and meal time."""
+    return standardize_features(spark, tables_dir).orderBy(*meals.MEAL_KEY).limit(5)
+
+
+def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven k-means centres, best of 20 seeded restarts, with member counts and squared error."""
+    _, summary = clustering.kmeans_fit(_scaled(spark, tables_dir))
+    return summary
+
+
+def nearest_centre_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scaled meal assigned to the nearest of seven stand-in centres (the first seven meals)."""
+    scaled = _scaled(spark, tables_dir)
+    return clustering.nearest_centre_assignment(scaled, clustering.stand_in_centres(scaled))
+
+
+def fixed_centre_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Squared error, purity and label entropy of the stand-in-centre assignment."""
+    return clustering.fixed_centre_scores(nearest_centre_assignment(spark, tables_dir))
+
+
+def _dbscan_meals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clustering.dbscan_clusters(_scaled(spark, tables_dir))
+
+
+def dbscan_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact DBSCAN of the scaled meal features (eps 1.4, 4 points per core)."""
+    return _dbscan_meals(spark, tables_dir).select("subject_id", "meal_ts", "label", "cluster", "role")
+
+
+def dbscan_neighbour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meals within eps 1.4 of each meal, itself included, and whether it is a core point."""
+    scaled = _scaled(spark, tables_dir)
+    keyed = scaled.withColumn("_key", F.struct(*meals.MEAL_KEY))
+    pairs = dbscan_op.neighbour_pairs(keyed, "_key", meals.FEATURE_COLUMNS, clustering.DBSCAN_EPS)
+    counts = dbscan_op.neighbour_counts(keyed, "_key", pairs, clustering.DBSCAN_MIN_SAMPLES)
+    return counts.select("_k.subject_id", "_k.meal_ts", "n_neighbours", "core")
+
+
+def dbscan_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-filled label-by-cluster counts of the meal DBSCAN, noise left out."""
+    return evaluation.cluster_crosstab(_dbscan_meals(spark, tables_dir))
+
+
+def dbscan_contingency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label-by-cluster counts of the meal DBSCAN with noise as cluster -1."""
+    return evaluation.contingency(_dbscan_meals(spark, tables_dir))
+
+
+def dbscan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Within-cluster squared error, purity, label entropy and conditional entropy of the meal DBSCAN."""
+    return clustering.dbscan_report(_dbscan_meals(spark, tables_dir))
+
+
+def cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clustering job: six scores of k-means and DBSCAN, also written as one headerless CSV line."""
+    report = clustering.cluster_report(_scaled(spark, tables_dir))
+    path = work_dir(spark, "cluster_report")
+    sinks.write_cluster_report(report, path)
+    return sinks.read_cluster_report(spark, path)
+
+
+def dbscan_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact DBSCAN of stored embeddings on their first four values (eps 0.7, 4 points per core)."""
+    emb = read_table(spark, tables_dir, "embeddings")
+    dims = [f"x{i}" for i in range(4)]
+    points = emb.select("vec_id", "label", *[F.get("embedding", i).cast("double").alias(d) for i, d in enumerate(dims)])
+    out = dbscan_op.dbscan(points, ["vec_id"], dims, eps=0.7, min_samples=4)
+    return out.select("vec_id", "label", "cluster", "role")
