@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from glucoscope.functions import series as S
 from glucoscope.operators import dbscan as dbscan_op
-from glucoscope.operators import evaluation, modes, ranges
+from glucoscope.operators import evaluation, modes, profiles, ranges, sequence
 from glucoscope.plans import clustering, meals
 from glucoscope.session import work_dir
-from glucoscope.sources import ingest, sinks
+from glucoscope.sources import catalog, ingest, sinks
 from glucoscope.sources.tables import read_table
 
 
@@ -313,3 +313,69 @@ def dbscan_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = emb.select("vec_id", "label", *[F.get("embedding", i).cast("double").alias(d) for i, d in enumerate(dims)])
     out = dbscan_op.dbscan(points, ["vec_id"], dims, eps=0.7, min_samples=4)
     return out.select("vec_id", "label", "cluster", "role")
+
+
+# ---------------------------------------------------------------- exports, audits and profiles
+
+
+def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, columns and cells of each device-export table."""
+    names = ["cgm_rows", "pump_rows", "uploads", "subjects", "device_models"]
+    return catalog.table_shape({n: read_table(spark, tables_dir, n) for n in names})
+
+
+def upload_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per export with device kinds, normalised serial, row counts and time span."""
+    return catalog.upload_catalog(
+        read_table(spark, tables_dir, "uploads"),
+        read_table(spark, tables_dir, "device_models"),
+        read_table(spark, tables_dir, "cgm_rows"),
+        read_table(spark, tables_dir, "pump_rows"),
+    )
+
+
+def export_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings shared by each pair of exports of one subject."""
+    return catalog.export_overlap(read_table(spark, tables_dir, "cgm_rows"))
+
+
+def export_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds from each export's newest sensor reading to its arrival at the clinic."""
+    return catalog.export_latency(read_table(spark, tables_dir, "uploads"), read_table(spark, tables_dir, "cgm_rows"))
+
+
+def readings_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each subject's readings numbered oldest to newest, with the gap to the previous one."""
+    return sequence.readings_sequence(cgm_ingest(spark, tables_dir))
+
+
+def glucose_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate glucose percentiles per subject, mode and hour of day."""
+    return profiles.glucose_profile(readings_by_mode(spark, tables_dir))
+
+
+def meal_label_spread_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of each meal feature per carbohydrate label."""
+    return profiles.label_spread(_features(spark, tables_dir), meals.FEATURE_COLUMNS)
+
+
+def site_time_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clinic site and mode: report subjects and mean whole-day in-range and hyper percentages."""
+    report = time_in_range_report(spark, tables_dir)
+    sites = read_table(spark, tables_dir, "subjects").select("subject_id", "site_code")
+    return (
+        report.join(sites, "subject_id", "left")
+        .groupBy("site_code", "mode")
+        .agg(
+            F.count(F.lit(1)).alias("n_subjects"),
+            F.avg("whole_day_in_range").alias("mean_in_range"),
+            F.avg("whole_day_hyper").alias("mean_hyper"),
+        )
+    )
+
+
+def range_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the range report as titled CSV per subject (Manual Mode row first) and read it back."""
+    path = work_dir(spark, "range_report_csv")
+    sinks.write_range_report(time_in_range_report(spark, tables_dir), path, ranges.SEGMENTS, ranges.BAND_NAMES)
+    return spark.read.option("header", True).csv(path)
