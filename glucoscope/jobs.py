@@ -17,6 +17,8 @@ from glucoscope.plans import clustering, meals
 from glucoscope.session import work_dir
 from glucoscope.sources import catalog, ingest, sinks
 from glucoscope.sources.tables import read_table
+from glucoscope.streaming import incremental, streams
+from glucoscope.streaming import tables as bucketed
 
 
 # ---------------------------------------------------------------- ingest
@@ -379,3 +381,92 @@ def range_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_dir(spark, "range_report_csv")
     sinks.write_range_report(time_in_range_report(spark, tables_dir), path, ranges.SEGMENTS, ranges.BAND_NAMES)
     return spark.read.option("header", True).csv(path)
+
+
+# ---------------------------------------------------------------- incremental and streaming ingest
+
+
+def _stream_source(tables_dir: str, name: str) -> str:
+    """File-stream source for one exported table: a glob matching just its Parquet file."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def cgm_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor exports merged into the readings table upload by upload in arrival order, with a ledger."""
+    work = work_dir(spark, "cgm_incremental_merge")
+    incremental.merge_cgm_exports(
+        spark, read_table(spark, tables_dir, "cgm_rows"), read_table(spark, tables_dir, "uploads"),
+        f"{work}/readings", f"{work}/ledger",
+    )
+    return bucketed.read_bucketed(spark, f"{work}/readings", ingest.READING_COLUMNS)
+
+
+def pump_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pump exports merged into the pump-entry table in arrival order, each entry once, with a ledger."""
+    work = work_dir(spark, "pump_incremental_merge")
+    incremental.merge_pump_exports(
+        spark, read_table(spark, tables_dir, "pump_rows"), read_table(spark, tables_dir, "uploads"),
+        f"{work}/pump", f"{work}/ledger",
+    )
+    return bucketed.read_bucketed(spark, f"{work}/pump", ingest.PUMP_ENTRY_COLUMNS)
+
+
+def cgm_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor rows ingested as a checkpointed stream into the readings table."""
+    work = work_dir(spark, "cgm_stream_ingest")
+    streams.ingest_cgm_stream(spark, _stream_source(tables_dir, "cgm_rows"), f"{work}/readings", f"{work}/checkpoint").awaitTermination()
+    return bucketed.read_bucketed(spark, f"{work}/readings", ingest.READING_COLUMNS)
+
+
+def pump_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pump rows ingested as a checkpointed stream into the pump-entry table."""
+    work = work_dir(spark, "pump_stream_ingest")
+    streams.ingest_pump_stream(spark, _stream_source(tables_dir, "pump_rows"), f"{work}/pump", f"{work}/checkpoint").awaitTermination()
+    return bucketed.read_bucketed(spark, f"{work}/pump", ingest.PUMP_ENTRY_COLUMNS)
+
+
+def mode_switch_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each subject's switch time maintained from the pump rows read as a stream."""
+    work = work_dir(spark, "mode_switch_stream")
+    streams.mode_switch_stream(spark, _stream_source(tables_dir, "pump_rows"), f"{work}/switches", f"{work}/checkpoint").awaitTermination()
+    return bucketed.read_bucketed(spark, f"{work}/switches", ["subject_id", "switch_ts"])
+
+
+def _derived_stream(spark: SparkSession, tables_dir: str, name: str, derive, columns: list[str]) -> DataFrame:
+    work = work_dir(spark, name)
+    streams.derived_stream(
+        spark, _stream_source(tables_dir, "cgm_rows"), _stream_source(tables_dir, "pump_rows"), work,
+        f"{work}/checkpoint", derive,
+    ).awaitTermination()
+    return bucketed.read_bucketed(spark, f"{work}/result", columns)
+
+
+def _daily_bands(readings: DataFrame, entries: DataFrame) -> DataFrame:
+    return ranges.daily_band_pct(ranges.kept_day_counts(modes.readings_by_mode(readings, modes.mode_switch_times(entries))))
+
+
+def _range_report(readings: DataFrame, entries: DataFrame) -> DataFrame:
+    switches = modes.mode_switch_times(entries)
+    return ranges.range_report(ranges.kept_day_counts(modes.readings_by_mode(readings, switches)), switches)
+
+
+def _anchors(readings: DataFrame, entries: DataFrame) -> DataFrame:
+    return meals.meal_anchors(meals.isolated_meals(meals.meal_intakes(entries)), readings)
+
+
+def daily_band_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily per-band percentages kept up to date as sensor and pump rows stream in."""
+    cols = ["subject_id", "mode", "day", "segment", "band", "hits", "pct"]
+    return _derived_stream(spark, tables_dir, "daily_band_stream", _daily_bands, cols)
+
+
+def time_in_range_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two-row range report per subject kept up to date as exports stream in."""
+    cols = ["subject_id", "mode", *ranges.cell_names()]
+    return _derived_stream(spark, tables_dir, "time_in_range_stream", _range_report, cols)
+
+
+def meal_anchor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Isolated meals anchored to the first later reading, kept up to date as both tables stream in."""
+    cols = ["subject_id", "meal_ts", "anchor_ts", "carbs", "label"]
+    return _derived_stream(spark, tables_dir, "meal_anchor_stream", _anchors, cols)

@@ -10,6 +10,17 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Streaming jobs end in exactly the table their batch job returns.
+SAME_RESULT_AS = {
+    "cgm_stream_ingest": "cgm_ingest",
+    "pump_stream_ingest": "pump_ingest",
+    "mode_switch_stream": "mode_switch_times",
+    "daily_band_stream": "daily_band_pct",
+    "time_in_range_stream": "time_in_range_report",
+    "meal_anchor_stream": "meal_anchors",
+}
+
+
 def all_oracles() -> dict[str, str]:
     """Job name to SQL text for every job that has reference SQL."""
     folder = resources.files("glucoscope") / "sql"
@@ -17,4 +28,6 @@ def all_oracles() -> dict[str, str]:
     for entry in sorted(folder.iterdir(), key=lambda p: p.name):
         if entry.name.endswith(".sql"):
             out[entry.name.removesuffix(".sql")] = entry.read_text()
+    for job, same in SAME_RESULT_AS.items():
+        out[job] = out[same]
     return out
