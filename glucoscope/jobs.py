@@ -24,16 +24,42 @@ from glucoscope.streaming import tables as bucketed
 # ---------------------------------------------------------------- ingest
 
 
-def cgm_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean readings: parsed time, NaN as NULL, one row per subject and instant."""
+def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean readings as a lazy plan, for jobs that go on to derive results from them."""
     return ingest.ingest_cgm(read_table(spark, tables_dir, "cgm_rows"))
 
 
-def pump_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean pump entries: parsed time, each entry once even when exports overlap."""
+def _pump_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean pump entries as a lazy plan, for jobs that go on to derive results from them."""
     return ingest.ingest_pump(read_table(spark, tables_dir, "pump_rows"))
 
 
+def cgm_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load sensor exports into the readings table: one row per subject and instant.
+
+    Rows that fail validation are written to a quarantine table beside it; the
+    readings table is written partitioned by subject bucket and read back.
+    """
+    work = work_dir(spark, "cgm_ingest")
+    rows = read_table(spark, tables_dir, "cgm_rows")
+    ingest.cgm_quarantine(rows, read_table(spark, tables_dir, "uploads")).write.parquet(f"{work}/quarantine")
+    bucketed.write_bucketed(ingest.ingest_cgm(rows), f"{work}/readings")
+    return bucketed.read_bucketed(spark, f"{work}/readings", ingest.READING_COLUMNS)
+
+
+def pump_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load pump exports into the pump-entry table, each entry once even when exports overlap.
+
+    Rows that fail validation are written to a quarantine table beside it; the
+    entry table is written partitioned by subject bucket and read back.
+    """
+    work = work_dir(spark, "pump_ingest")
+    rows = read_table(spark, tables_dir, "pump_rows")
+    ingest.pump_quarantine(rows, read_table(spark, tables_dir, "uploads")).write.parquet(f"{work}/quarantine")
+    bucketed.write_bucketed(ingest.ingest_pump(rows), f"{work}/pump")
+    return bucketed.read_bucketed(spark, f"{work}/pump", ingest.PUMP_ENTRY_COLUMNS)
+
+
 def cgm_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensor export rows failing validation, with the first failed rule."""
     return ingest.cgm_quarantine(read_table(spark, tables_dir, "cgm_rows"), read_table(spark, tables_dir, "uploads"))
@@ -49,12 +75,12 @@ def pump_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mode_switch_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earliest exact automatic-mode marker per subject."""
-    return modes.mode_switch_times(pump_ingest(spark, tables_dir))
+    return modes.mode_switch_times(_pump_entries(spark, tables_dir))
 
 
 def readings_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-missing reading tagged with its mode (project naming) and day."""
-    return modes.readings_by_mode(cgm_ingest(spark, tables_dir), mode_switch_times(spark, tables_dir))
+    return modes.readings_by_mode(_readings(spark, tables_dir), mode_switch_times(spark, tables_dir))
 
 
 def switch_marker_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,23 +103,32 @@ def daily_band_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranges.daily_band_pct(ranges.kept_day_counts(readings_by_mode(spark, tables_dir)))
 
 
+def _report_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    switches = mode_switch_times(spark, tables_dir)
+    by_mode = modes.readings_by_mode(_readings(spark, tables_dir), switches)
+    return ranges.range_report(ranges.kept_day_counts(by_mode), switches)
+
+
 def time_in_range_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The project's two-row report per subject, with its own rules (not clinical time in range).
 
-    Readings up to the switch are named Auto Mode, the in-range bands have no lower
+    The report is written once as a table and, from it, as CSV per subject with titled
+    columns and the Manual Mode row first; the table is returned.  Readings up to the switch are named Auto Mode, the in-range bands have no lower
     bound, a cell averages only days with a hit, and only the Auto Mode overnight
     ``hypo_2`` cell is zero-filled.
     """
-    switches = mode_switch_times(spark, tables_dir)
-    by_mode = modes.readings_by_mode(cgm_ingest(spark, tables_dir), switches)
-    return ranges.range_report(ranges.kept_day_counts(by_mode), switches)
+    path = work_dir(spark, "time_in_range_report")
+    _report_plan(spark, tables_dir).write.parquet(f"{path}/table")
+    report = spark.read.parquet(f"{path}/table")
+    sinks.write_range_report(report, f"{path}/csv", ranges.SEGMENTS, ranges.BAND_NAMES)
+    return report
 
 
 def time_in_range_clinical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conventional report: readings up to the switch are Manual Mode, in-range floored at 70,
     every kept day averaged, nothing zero-filled."""
     switches = mode_switch_times(spark, tables_dir)
-    by_mode = modes.readings_by_mode(cgm_ingest(spark, tables_dir), switches, before_mode="manual")
+    by_mode = modes.readings_by_mode(_readings(spark, tables_dir), switches, before_mode="manual")
     counts = ranges.kept_day_counts(by_mode, ranges.BandRules(range_floor=70.0))
     return ranges.range_report(counts, switches, average_over="all_days", fill="none")
 
@@ -102,7 +137,7 @@ def time_in_range_clinical(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _meal_tables(spark: SparkSession, tables_dir: str, min_events: int = meals.MIN_MEALS) -> dict[str, DataFrame]:
-    return meals.meal_pipeline(pump_ingest(spark, tables_dir), cgm_ingest(spark, tables_dir), min_events)
+    return meals.meal_pipeline(_pump_entries(spark, tables_dir), _readings(spark, tables_dir), min_events)
 
 
 def meal_intakes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,7 +383,7 @@ def export_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def readings_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each subject's readings numbered oldest to newest, with the gap to the previous one."""
-    return sequence.readings_sequence(cgm_ingest(spark, tables_dir))
+    return sequence.readings_sequence(_readings(spark, tables_dir))
 
 
 def glucose_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,7 +398,7 @@ def meal_label_spread_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_time_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per clinic site and mode: report subjects and mean whole-day in-range and hyper percentages."""
-    report = time_in_range_report(spark, tables_dir)
+    report = _report_plan(spark, tables_dir)
     sites = read_table(spark, tables_dir, "subjects").select("subject_id", "site_code")
     return (
         report.join(sites, "subject_id", "left")
@@ -379,7 +414,7 @@ def site_time_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 def range_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the range report as titled CSV per subject (Manual Mode row first) and read it back."""
     path = work_dir(spark, "range_report_csv")
-    sinks.write_range_report(time_in_range_report(spark, tables_dir), path, ranges.SEGMENTS, ranges.BAND_NAMES)
+    sinks.write_range_report(_report_plan(spark, tables_dir), path, ranges.SEGMENTS, ranges.BAND_NAMES)
     return spark.read.option("header", True).csv(path)
 
 
