@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from glucoscope.functions import series as S
 from glucoscope.operators import dbscan as dbscan_op
-from glucoscope.operators import evaluation, modes, profiles, ranges, sequence
+from glucoscope.operators import evaluation, modes, profiles, ranges, sequence, variability
 from glucoscope.plans import clustering, meals
 from glucoscope.session import work_dir
 from glucoscope.sources import catalog, ingest, sinks
@@ -133,6 +133,16 @@ def time_in_range_clinical(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranges.range_report(counts, switches, average_over="all_days", fill="none")
 
 
+def glucose_variability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject and mode: mean glucose, population deviation, coefficient of variation and GMI."""
+    return variability.glucose_variability(readings_by_mode(spark, tables_dir))
+
+
+def hypo_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low-glucose episodes: runs of readings below 70 mg/dL lasting at least 15 minutes."""
+    return variability.low_episodes(_readings(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- meals
 
 
