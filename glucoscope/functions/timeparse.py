@@ -3,8 +3,7 @@
 Exports write the date month first with optional leading zeros (``4/20/2025`` or
 ``04/20/2025``) and the time on a 24-hour clock (``6:05:00`` or ``06:05:00``).
 The text is validated with anchored patterns, so surrounding white space is
-invalid, and the parts are assembled with ``try_make_timestamp_ntz``, which
-returns NULL for impossible calendar dates instead of raising under ANSI mode.
+invalid; impossible calendar dates give NULL instead of raising under ANSI mode.
 """
 
 from __future__ import annotations
@@ -45,14 +44,26 @@ def date_is_valid(date_text: str | Column) -> Column:
     return F.coalesce(parse_date(date_text).isNotNull(), F.lit(False))
 
 
+# Date and time text joined by one space: the shape every valid export row has.
+STAMP_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
 def parse_local_ts(date_text: str | Column, time_text: str | Column) -> Column:
-    """TIMESTAMP_NTZ from export date and time text; NULL when either part is invalid."""
+    """TIMESTAMP_NTZ from export date and time text; NULL when either part is invalid.
+
+    This runs on every export row, so it is one pattern test and one built-in
+    parse.  The wall-clock text is parsed with an explicit ``+0000`` offset and
+    turned into seconds from the epoch, then added to a zone-free epoch: no step
+    consults the session zone, so daylight-saving gaps cannot shift a reading.
+    The parser is strict, so out-of-range fields and impossible dates give NULL.
+    """
     d = F.col(date_text) if isinstance(date_text, str) else date_text
     t = F.col(time_text) if isinstance(time_text, str) else time_text
-    month, day, year = (_part(d, DATE_PATTERN, i) for i in (1, 2, 3))
-    hour, minute, second = (_part(t, TIME_PATTERN, i) for i in (1, 2, 3))
-    stamp = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    return F.when(d.rlike(DATE_PATTERN) & time_is_valid(t), stamp)
+    text = F.concat(d, F.lit(" "), t)
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("M/d/yyyy H:mm:ss Z"))
+    stamp = F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
+    return F.when(text.rlike(STAMP_PATTERN), stamp)
 
 
 def nan_to_null(column: str | Column) -> Column:
