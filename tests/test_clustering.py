@@ -59,15 +59,8 @@ def test_dbscan_line_example(spark):
     assert out[9]["role"] == "noise"
 
 
-def test_dbscan_matches_brute_force_on_random_points(spark):
-    import random
-
-    rnd = random.Random(7)
-    pts = [(i, rnd.gauss(0, 1), rnd.gauss(0, 1), rnd.gauss(0, 1), rnd.gauss(0, 1)) for i in range(300)]
-    df = spark.createDataFrame(pts, "id LONG, a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE")
-    eps, minpts = 0.6, 4
-    got = {r["id"]: (r["cluster"], r["role"]) for r in D.dbscan(df, ["id"], ["a", "b", "c", "d"], eps, minpts).collect()}
-    # Brute force in plain Python: all pairs, then a scan in key order.
+def _brute_force(pts, eps, minpts):
+    """DBSCAN in plain Python: all pairs, then a scan in key order; ``{id: (cluster, role, n)}``."""
     nbrs = {i: [j for j, *q in pts if math.dist(p, q) <= eps] for i, *p in pts}
     core = {i for i in nbrs if len(nbrs[i]) >= minpts}
     comp, roots = {}, []
@@ -83,13 +76,42 @@ def test_dbscan_matches_brute_force_on_random_points(spark):
                     comp[v] = i
                     stack.append(v)
     number = {r: n for n, r in enumerate(sorted(roots))}
+    out = {}
     for i in nbrs:
         if i in core:
-            want = (number[comp[i]], "core")
+            out[i] = (number[comp[i]], "core", len(nbrs[i]))
         else:
             near = [number[comp[j]] for j in nbrs[i] if j in core]
-            want = (min(near), "border") if near else (-1, "noise")
-        assert got[i] == want, (i, got[i], want)
+            out[i] = (min(near), "border", len(nbrs[i])) if near else (-1, "noise", len(nbrs[i]))
+    return out
+
+
+def _dbscan_rows(spark, pts, eps, minpts):
+    df = spark.createDataFrame(pts, "id LONG, a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE")
+    out = D.dbscan(df, ["id"], ["a", "b", "c", "d"], eps, minpts).collect()
+    return {r["id"]: (r["cluster"], r["role"], r["n_neighbours"]) for r in out}
+
+
+def test_dbscan_matches_brute_force_on_random_points(spark):
+    import random
+
+    rnd = random.Random(7)
+    pts = [(i, rnd.gauss(0, 1), rnd.gauss(0, 1), rnd.gauss(0, 1), rnd.gauss(0, 1)) for i in range(300)]
+    assert _dbscan_rows(spark, pts, 0.6, 4) == _brute_force(pts, 0.6, 4)
+
+
+def test_dbscan_with_a_third_of_rows_at_one_position(spark):
+    import random
+
+    rnd = random.Random(11)
+    spread = [(i, rnd.gauss(0, 1), rnd.gauss(0, 1), rnd.gauss(0, 1), rnd.gauss(0, 1)) for i in range(200)]
+    hot = [(1000 + i, 0.25, -0.5, 0.0, 0.1) for i in range(100)]
+    # Two copies of a lone far point: not enough to be core on their own.
+    lone = [(5000, 9.0, 9.0, 9.0, 9.0), (5001, 9.0, 9.0, 9.0, 9.0)]
+    pts = spread + hot + lone
+    want = _brute_force(pts, 0.6, 4)
+    assert _dbscan_rows(spark, pts, 0.6, 4) == want
+    assert want[1000][1] == "core" and want[5000] == (-1, "noise", 2)
 
 
 def test_dbscan_scores_on_line_example(spark):
