@@ -323,11 +323,11 @@ def dbscan_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dbscan_neighbour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Meals within eps 1.4 of each meal, itself included, and whether it is a core point."""
-    scaled = _scaled(spark, tables_dir)
-    keyed = scaled.withColumn("_key", F.struct(*meals.MEAL_KEY))
-    pairs = dbscan_op.neighbour_pairs(keyed, "_key", meals.FEATURE_COLUMNS, clustering.DBSCAN_EPS)
-    counts = dbscan_op.neighbour_counts(keyed, "_key", pairs, clustering.DBSCAN_MIN_SAMPLES)
-    return counts.select("_k.subject_id", "_k.meal_ts", "n_neighbours", "core")
+    counts = dbscan_op.neighbour_counts(
+        _scaled(spark, tables_dir), meals.MEAL_KEY, meals.FEATURE_COLUMNS, clustering.DBSCAN_EPS,
+        clustering.DBSCAN_MIN_SAMPLES,
+    )
+    return counts.select("subject_id", "meal_ts", "n_neighbours", "core")
 
 
 def dbscan_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
