@@ -86,9 +86,9 @@ def _brute_force(pts, eps, minpts):
     return out
 
 
-def _dbscan_rows(spark, pts, eps, minpts):
+def _dbscan_rows(spark, pts, eps, minpts, **options):
     df = spark.createDataFrame(pts, "id LONG, a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE")
-    out = D.dbscan(df, ["id"], ["a", "b", "c", "d"], eps, minpts).collect()
+    out = D.dbscan(df, ["id"], ["a", "b", "c", "d"], eps, minpts, **options).collect()
     return {r["id"]: (r["cluster"], r["role"], r["n_neighbours"]) for r in out}
 
 
@@ -100,6 +100,14 @@ def test_dbscan_matches_brute_force_on_random_points(spark):
     assert _dbscan_rows(spark, pts, 0.6, 4) == _brute_force(pts, 0.6, 4)
 
 
+def test_dbscan_splits_crowded_cells_into_small_blocks(spark):
+    import random
+
+    rnd = random.Random(3)
+    pts = [(i, rnd.gauss(0, 0.5), rnd.gauss(0, 0.5), rnd.gauss(0, 1), rnd.gauss(0, 1)) for i in range(250)]
+    assert _dbscan_rows(spark, pts, 0.7, 5, chunk=16) == _brute_force(pts, 0.7, 5)
+
+
 def test_dbscan_with_a_third_of_rows_at_one_position(spark):
     import random
 
