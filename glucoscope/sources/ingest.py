@@ -51,18 +51,31 @@ def merge_readings(rows: DataFrame) -> DataFrame:
 
     ``max`` and ``min`` skip NULL, so a reading is NULL only when every copy is.
     The aggregate is partial on the map side, so repeats collapse before the shuffle.
+    Rows without a time form no reading.
     """
-    return rows.groupBy("subject_id", "ts").agg(
-        F.max("glucose").alias("glucose"),
-        F.max("isig").alias("isig"),
-        F.min("event").alias("event"),
+    return _with_time(
+        rows.groupBy("subject_id", "ts").agg(
+            F.max("glucose").alias("glucose"),
+            F.max("isig").alias("isig"),
+            F.min("event").alias("event"),
+            F.count("ts").alias("_timed"),
+        )
     )
 
 
+def _with_time(grouped: DataFrame) -> DataFrame:
+    """Drop the group of rows whose time did not parse, after the aggregate.
+
+    Testing ``ts`` before the aggregate would be copied into the scan's filter and
+    parse every row's text twice; the aggregate's own count of times cannot be moved
+    below it, so the text is parsed once.
+    """
+    return grouped.where(F.col("_timed") > 0).drop("_timed")
+
+
 def ingest_cgm(cgm_rows: DataFrame) -> DataFrame:
     """Clean readings table: one row per ``(subject_id, ts)``; unparseable rows are left to quarantine."""
-    parsed = parsed_cgm_rows(cgm_rows).where(F.col("ts").isNotNull())
-    return merge_readings(parsed.select(*READING_COLUMNS))
+    return merge_readings(parsed_cgm_rows(cgm_rows).select(*READING_COLUMNS))
 
 
 def parsed_pump_rows(pump_rows: DataFrame) -> DataFrame:
@@ -82,8 +95,8 @@ def ingest_pump(pump_rows: DataFrame) -> DataFrame:
 
     Two different entries at the same second (say two carbohydrate amounts) stay two rows.
     """
-    parsed = parsed_pump_rows(pump_rows).where(F.col("ts").isNotNull())
-    return parsed.select(*PUMP_ENTRY_COLUMNS).distinct()
+    entries = parsed_pump_rows(pump_rows).groupBy(*PUMP_ENTRY_COLUMNS).agg(F.count("ts").alias("_timed"))
+    return _with_time(entries)
 
 
 def _upload_status(rows: DataFrame, uploads: DataFrame) -> DataFrame:

@@ -97,10 +97,30 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+# Export-row tables whose every row is parsed; their scans are spread over all cores.
+ROW_TABLES = {"cgm_rows", "pump_rows"}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table, with its declared schema when it has one."""
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    return spread_scan(df) if name in ROW_TABLES else df
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    Parquet splits on row groups, so a table stored as a few large row groups is
+    read by a few tasks, and every per-row expression after it (text parsing) runs
+    on those few cores.  Such a scan is redistributed round-robin before that work.
+    A table stored as many files or row groups, as at scale, is left as it is, so
+    no shuffle is added there; column pruning and filters still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
