@@ -1,6 +1,6 @@
-"""Glucose variability and low-glucose episodes, the usual companions of time in range.
+"""Glucose variability, low-glucose episodes and sensor wear, the usual companions of time in range.
 
-Variability is one partial aggregate per subject and mode.  Episodes need each
+Variability and wear are partial aggregates per subject and mode or month.  Episodes need each
 reading's predecessor in time; as elsewhere in the library that is found per
 (subject, day) and carried across midnight through a per-day summary, so no
 window holds a whole subject.
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from glucoscope.functions.timeparse import epoch_seconds
+
 # Glucose management indicator (Bergenstal et al., Diabetes Care 2018): GMI % = 3.31 + 0.02392 x mean mg/dL.
 GMI_INTERCEPT = 3.31
 GMI_SLOPE = 0.02392
@@ -97,3 +99,31 @@ def low_episodes(readings: DataFrame, threshold: float = HYPO_THRESHOLD, min_dur
     return episodes.select(*keys, "start_ts", "end_ts", "n_readings", "min_glucose", duration.alias("duration_s")).where(
         F.col("duration_s") >= min_duration_s
     )
+
+
+SLOT_S = 300  # one expected reading every five minutes
+
+
+def sensor_wear(readings: DataFrame, slot_s: int = SLOT_S) -> DataFrame:
+    """Per subject and calendar month: readings with a value, five-minute slots they fill, and the share
+    of the month's slots filled.
+
+    Slots are counted from a fixed origin, so a slot holding several readings (calibrations,
+    overlapping devices) counts once.  The distinct count is per (subject, month), at most
+    one month of slots, so one busy account cannot grow a group without bound.
+    """
+    present = readings.where(F.col("glucose").isNotNull())
+    month = F.trunc("ts", "month")
+    slot = F.floor(epoch_seconds("ts") / slot_s)
+    stats = present.groupBy("subject_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.count_distinct(slot).alias("n_slots")
+    )
+    expected = (F.dayofmonth(F.last_day("month")) * (86400 // slot_s)).cast("bigint")
+    return stats.select(
+        "subject_id",
+        "month",
+        "n_readings",
+        "n_slots",
+        expected.alias("expected_slots"),
+        (F.col("n_slots") * 100.0 / expected).alias("wear_pct"),
+    )
