@@ -79,7 +79,7 @@ def mode_switch_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def readings_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every non-missing reading tagged with its mode (project naming) and day."""
+    """Every non-missing reading tagged with its mode (default naming) and day."""
     return modes.readings_by_mode(_readings(spark, tables_dir), mode_switch_times(spark, tables_dir))
 
 
@@ -110,7 +110,7 @@ def _report_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_in_range_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The project's two-row report per subject, with its own rules (not clinical time in range).
+    """The two-row report per subject under its default rules (not clinical time in range).
 
     The report is written once as a table and, from it, as CSV per subject with titled
     columns and the Manual Mode row first; the table is returned.  Readings up to the switch are named Auto Mode, the in-range bands have no lower
@@ -205,7 +205,7 @@ def _features(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
 
 
 def meal_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The project's 17 meal features per complete window, written as a table keyed by subject and meal time."""
+    """The 17 meal features per complete window, written as a table keyed by subject and meal time."""
     path = work_dir(spark, "meal_features")
     sinks.write_keyed_table(_features(spark, tables_dir), path, ["subject_id", "meal_ts"])
     return spark.read.parquet(path)

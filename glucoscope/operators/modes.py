@@ -3,8 +3,8 @@
 The pump logs ``AUTO MODE ACTIVE PLGM OFF`` when it switches to automatic mode.
 A subject's switch is the earliest exact marker; later markers are ignored.
 Readings are then split into the part up to and including the switch and the
-part after it.  The project names the first part "Auto Mode" and the second
-"Manual Mode" (apparently swapped); ``before_mode`` chooses the naming.
+part after it.  By default the first part is named "Auto Mode" and the second
+"Manual Mode", the reverse of the usual reading; ``before_mode`` chooses the naming.
 """
 
 from __future__ import annotations

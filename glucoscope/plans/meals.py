@@ -139,9 +139,9 @@ def complete_meal_series(summaries: DataFrame) -> DataFrame:
 def series_features(windows: DataFrame, iqr: str = "entropy", peaks: str = "index", n: int = SERIES_LENGTH) -> DataFrame:
     """The 17 features in order: velocity, acceleration, entropy, iqr, six FFT peaks, three band powers.
 
-    ``iqr="entropy"`` repeats the entropy as the project does; ``"quartiles"`` gives
+    ``iqr="entropy"`` repeats the entropy (the default feature set); ``"quartiles"`` gives
     the true interquartile range.  ``peaks="index"`` returns the indices of the six
-    strongest bins (the project's features); ``"magnitude"`` the six largest magnitudes.
+    strongest bins (the default features); ``"magnitude"`` the six largest magnitudes.
     """
     x = F.col("series")
     staged = windows.select(*MEAL_KEY, "label", x, S.spectrum(x, n).alias("_mag"))

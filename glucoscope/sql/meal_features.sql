@@ -1,4 +1,4 @@
--- The project's 17 meal features.
+-- The 17 meal features.
 WITH cgm AS (
   SELECT subject_id,
          CASE WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
