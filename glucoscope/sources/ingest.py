@@ -127,9 +127,12 @@ def _quarantine(rows: DataFrame, uploads: DataFrame, value_rule: tuple[str, obje
     reason_name, value_failed = value_rule
     bad_pairs = _upload_status(rows, uploads)
     joined = rows.join(bad_pairs, ["upload_id", "subject_id"], "left")
+    # The combined parse is NULL exactly when the date or the time is invalid, so the
+    # slower per-part checks run only on the rare rows it rejects.
+    unparsed = parse_local_ts("date_text", "time_text").isNull()
     reason = (
-        F.when(~date_is_valid("date_text"), F.lit("bad_date"))
-        .when(~time_is_valid("time_text"), F.lit("bad_time"))
+        F.when(unparsed & ~date_is_valid("date_text"), F.lit("bad_date"))
+        .when(unparsed & ~time_is_valid("time_text"), F.lit("bad_time"))
         .when(F.col("upload_reason").isNotNull(), F.col("upload_reason"))
         .when(F.coalesce(value_failed, F.lit(False)), F.lit(reason_name))
     )
