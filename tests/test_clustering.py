@@ -12,7 +12,6 @@ from glucoscope.operators import dbscan as D
 from glucoscope.operators import evaluation as E
 from glucoscope.operators import kmeans as K
 from glucoscope.operators.scaling import standardize
-from glucoscope.plans import clustering
 from glucoscope.plans.meals import FEATURE_COLUMNS
 from tests.compare import assert_matches_oracle
 
