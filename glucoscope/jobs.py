@@ -143,6 +143,11 @@ def hypo_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return variability.low_episodes(_readings(spark, tables_dir))
 
 
+def hyper_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High-glucose episodes: runs of readings above 250 mg/dL lasting at least 15 minutes."""
+    return variability.high_episodes(_readings(spark, tables_dir))
+
+
 def sensor_wear(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject and month: readings, filled five-minute slots and the share of the month's slots filled."""
     return variability.sensor_wear(_readings(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Glucose variability, low-glucose episodes and sensor wear, the usual companions of time in range.
+"""Glucose variability, low and high glucose episodes and sensor wear, the usual companions of time in range.
 
 Variability and wear are partial aggregates per subject and mode or month.  Episodes need each
 reading's predecessor in time; as elsewhere in the library that is found per
@@ -18,6 +18,7 @@ GMI_INTERCEPT = 3.31
 GMI_SLOPE = 0.02392
 
 HYPO_THRESHOLD = 70.0  # mg/dL, level 1 hypoglycaemia
+HYPER_THRESHOLD = 250.0  # mg/dL, level 2 hyperglycaemia
 MIN_EPISODE_S = 900  # an episode lasts at least 15 minutes
 MAX_STEP_S = 1200  # a gap over 20 minutes between readings ends a run
 
@@ -71,34 +72,50 @@ def low_episodes(readings: DataFrame, threshold: float = HYPO_THRESHOLD, min_dur
     ``max_step_s``; its duration is from its first to its last reading.  One row per
     episode: start and end time, reading count, lowest value and duration.
     """
-    keys = list(keys)
-    rows = readings.where(F.col("glucose").isNotNull()).select(
-        *keys, "ts", "glucose", (F.col("glucose") < F.lit(threshold)).alias("_low")
+    return _episodes(readings, F.col("glucose") < F.lit(threshold), min_duration_s, max_step_s, list(keys)).select(
+        *keys, "start_ts", "end_ts", "n_readings", F.col("_lowest").alias("min_glucose"), "duration_s"
     )
-    prev = _with_previous(rows, keys, ["_low"])
+
+
+def high_episodes(readings: DataFrame, threshold: float = HYPER_THRESHOLD, min_duration_s: int = MIN_EPISODE_S,
+                  max_step_s: int = MAX_STEP_S, keys: tuple[str, ...] = ("subject_id",)) -> DataFrame:
+    """Runs of consecutive readings above ``threshold`` lasting at least ``min_duration_s``, as ``low_episodes``.
+
+    One row per episode: start and end time, reading count, highest value and duration.
+    """
+    return _episodes(readings, F.col("glucose") > F.lit(threshold), min_duration_s, max_step_s, list(keys)).select(
+        *keys, "start_ts", "end_ts", "n_readings", F.col("_highest").alias("max_glucose"), "duration_s"
+    )
+
+
+def _episodes(readings: DataFrame, in_band, min_duration_s: int, max_step_s: int, keys: list[str]) -> DataFrame:
+    """Runs of consecutive readings for which ``in_band`` holds, with their extent and extremes."""
+    rows = readings.where(F.col("glucose").isNotNull()).select(*keys, "ts", "glucose", in_band.alias("_in"))
+    prev = _with_previous(rows, keys, ["_in"])
     step_ok = F.col("_prev_ts").isNotNull() & (
         F.col("ts") <= F.col("_prev_ts") + F.make_dt_interval(secs=F.lit(max_step_s))
     )
-    low = prev.where("_low").withColumn(
-        "_start", F.when(~(step_ok & F.coalesce(F.col("_prev__low"), F.lit(False))), F.col("ts"))
+    inside = prev.where("_in").withColumn(
+        "_start", F.when(~(step_ok & F.coalesce(F.col("_prev__in"), F.lit(False))), F.col("ts"))
     )
-    # A low reading's run began at the latest start at or before it: in its own day if
+    # A reading's run began at the latest start at or before it: in its own day if
     # there is one, else the latest start of an earlier day (the run crossed midnight).
     in_day = Window.partitionBy(*keys, "_day").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    low = low.withColumn("_run_in_day", F.max("_start").over(in_day))
-    day_starts = low.groupBy(*keys, "_day").agg(F.max("_start").alias("_day_start"))
+    inside = inside.withColumn("_run_in_day", F.max("_start").over(in_day))
+    day_starts = inside.groupBy(*keys, "_day").agg(F.max("_start").alias("_day_start"))
     earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carried = day_starts.select(*keys, "_day", F.max("_day_start").over(earlier).alias("_carry_start"))
-    runs = low.join(carried, [*keys, "_day"], "left").withColumn(
+    runs = inside.join(carried, [*keys, "_day"], "left").withColumn(
         "start_ts", F.coalesce("_run_in_day", "_carry_start")
     )
     episodes = runs.groupBy(*keys, "start_ts").agg(
-        F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n_readings"), F.min("glucose").alias("min_glucose")
+        F.max("ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("n_readings"),
+        F.min("glucose").alias("_lowest"),
+        F.max("glucose").alias("_highest"),
     )
     duration = F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts"))
-    return episodes.select(*keys, "start_ts", "end_ts", "n_readings", "min_glucose", duration.alias("duration_s")).where(
-        F.col("duration_s") >= min_duration_s
-    )
+    return episodes.select("*", duration.alias("duration_s")).where(F.col("duration_s") >= min_duration_s)
 
 
 SLOT_S = 300  # one expected reading every five minutes
