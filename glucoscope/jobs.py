@@ -205,6 +205,12 @@ def complete_meal_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _meal_tables(spark, tables_dir)["series"]
 
 
+def meal_response_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per complete meal window: peak glucose, its delay after the anchor and the rise from the first reading."""
+    tables = _meal_tables(spark, tables_dir)
+    return meals.meal_response_peaks(tables["eligible"], tables["thinned"])
+
+
 def _features(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     return meals.series_features(complete_meal_series(spark, tables_dir), **options)
 

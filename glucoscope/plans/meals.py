@@ -136,6 +136,30 @@ def complete_meal_series(summaries: DataFrame) -> DataFrame:
     return summaries.where("complete").select(*MEAL_KEY, "label", "series")
 
 
+def meal_response_peaks(eligible: DataFrame, thinned: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
+    """Per complete window: the peak glucose, its delay after the anchor and the rise from the first reading.
+
+    One aggregate per meal key over the thinned readings (a window holds at most a
+    few hours of readings).  The peak time is the earliest reading at the highest
+    value; a peak before the anchor gives a negative delay.
+    """
+    per_meal = thinned.groupBy(*MEAL_KEY).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max("glucose").alias("peak_glucose"),
+        F.min(F.struct((-F.col("glucose")).alias("g"), F.col("ts").alias("t"))).alias("_peak"),
+        F.min_by("glucose", "ts").alias("_first"),
+    )
+    joined = per_meal.where(F.col("_n") == length).join(eligible.select(*MEAL_KEY, "label", "anchor_ts"), MEAL_KEY)
+    return joined.select(
+        *MEAL_KEY,
+        "label",
+        "anchor_ts",
+        "peak_glucose",
+        F.timestamp_diff("SECOND", F.col("anchor_ts"), F.col("_peak.t")).alias("peak_delay_s"),
+        (F.col("peak_glucose") - F.col("_first")).alias("rise"),
+    )
+
+
 def series_features(windows: DataFrame, iqr: str = "entropy", peaks: str = "index", n: int = SERIES_LENGTH) -> DataFrame:
     """The 17 features in order: velocity, acceleration, entropy, iqr, six FFT peaks, three band powers.
 
