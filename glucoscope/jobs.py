@@ -205,6 +205,11 @@ def complete_meal_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _meal_tables(spark, tables_dir)["series"]
 
 
+def bolus_to_meal_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per isolated meal, the nearest insulin bolus within an hour either side and its lag."""
+    return meals.bolus_to_meal_lag(_meal_tables(spark, tables_dir)["meals"], _pump_entries(spark, tables_dir))
+
+
 def meal_response_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per complete meal window: peak glucose, its delay after the anchor and the rise from the first reading."""
     tables = _meal_tables(spark, tables_dir)

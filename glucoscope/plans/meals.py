@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucoscope.functions import series as S
+from glucoscope.functions.timeparse import epoch_seconds
 from glucoscope.operators.alignment import asof_forward, interval_join, isolated_events, thin_readings
 
 MIN_GAP_S = 2 * 3600
@@ -136,6 +137,40 @@ def complete_meal_series(summaries: DataFrame) -> DataFrame:
     return summaries.where("complete").select(*MEAL_KEY, "label", "series")
 
 
+def bolus_to_meal_lag(meals: DataFrame, pump_entries: DataFrame, max_gap_s: int = 3600,
+                      bucket_s: int = 3600) -> DataFrame:
+    """Per isolated meal, the nearest insulin bolus within ``max_gap_s`` before or after it.
+
+    ``lag_s`` is bolus time minus meal time (negative when the bolus came first).  The
+    nearest is the smallest absolute lag, then the earlier bolus, then the larger dose.
+    Meals are replicated to the time buckets their ``[meal - gap, meal + gap]`` span
+    touches and equi-joined with boluses on (subject, bucket), so no meal meets a whole
+    subject's boluses.  Meals with no bolus that close keep NULLs.
+    """
+    u = F.col("bolus_delivered_u")
+    boluses = pump_entries.where(u.isNotNull() & ~F.isnan(u) & (u > 0)).select(
+        "subject_id", F.col("ts").alias("bolus_ts"), u.alias("bolus_u"),
+        F.floor(epoch_seconds("ts") / bucket_s).alias("_bucket"),
+    )
+    m = epoch_seconds("meal_ts")
+    probes = meals.select(
+        *MEAL_KEY,
+        F.explode(F.sequence(F.floor((m - max_gap_s) / bucket_s), F.floor((m + max_gap_s) / bucket_s))).alias("_bucket"),
+    )
+    lag = F.timestamp_diff("SECOND", F.col("meal_ts"), F.col("bolus_ts"))
+    near = probes.join(boluses, ["subject_id", "_bucket"]).where(F.abs(lag) <= max_gap_s)
+    best = near.groupBy(*MEAL_KEY).agg(
+        F.min(F.struct(F.abs(lag).alias("d"), F.col("bolus_ts").alias("t"), (-F.col("bolus_u")).alias("nu"))).alias("_b")
+    )
+    return meals.select(*MEAL_KEY, "carbs").join(best, MEAL_KEY, "left").select(
+        *MEAL_KEY,
+        "carbs",
+        F.col("_b.t").alias("bolus_ts"),
+        F.timestamp_diff("SECOND", F.col("meal_ts"), F.col("_b.t")).alias("lag_s"),
+        (-F.col("_b.nu")).alias("bolus_u"),
+    )
+
+
 def meal_response_peaks(eligible: DataFrame, thinned: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
     """Per complete window: the peak glucose, its delay after the anchor and the rise from the first reading.
 
