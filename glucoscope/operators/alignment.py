@@ -2,11 +2,12 @@
 
 A window partitioned by subject alone would put every row of a subject in one
 task, and one account (a shared clinic demo login) can hold a large share of all
-rows.  These operators therefore partition by ``(subject, day)``: inside a day a
+rows.  The gap operators therefore partition by ``(subject, day)``: inside a day a
 window runs over at most 86,400 rows (timestamps are whole seconds and readings
 are unique per instant), and a small per-day summary table, partitioned by
 subject but bounded by the number of days in the data span, carries values
-across day boundaries.
+across day boundaries.  The as-of join equi-joins on (subject, hour bucket) and
+needs a window only over a per-bucket summary, bounded the same way.
 """
 
 from __future__ import annotations
@@ -48,40 +49,48 @@ def isolated_events(events: DataFrame, min_gap_s: int = 7200, keys: list[str] |
 
 
 def asof_forward(events: DataFrame, readings: DataFrame, keys: list[str] | None = None,
-                 event_ts: str = "meal_ts", reading_ts: str = "ts", out: str = "anchor_ts") -> DataFrame:
+                 event_ts: str = "meal_ts", reading_ts: str = "ts", out: str = "anchor_ts",
+                 bucket_s: int = 3600) -> DataFrame:
     """As-of join forward: for each event the earliest reading time at or after it, with no tolerance.
 
-    Events and readings are unioned and, per (keys, day), a running minimum over rows
-    in descending time order (readings first on ties, so an exact match counts) gives
-    the nearest later reading of the same day.  Events with none that day take the
-    first reading of the next day that has readings, from a per-day summary.  Events
-    without any later reading keep a NULL anchor.  No pairs are formed.
+    Time is cut into buckets of ``bucket_s`` seconds.  Each event is equi-joined with
+    the readings of its own and the next bucket on (keys, bucket); the earliest of
+    those at or after the event is its anchor, since every later reading lies beyond
+    them.  Events with none there (after a sensor outage) take the first reading of
+    the first later non-empty bucket, found with a running minimum over a per-bucket
+    summary, at most one row per key and bucket, so bounded by the time span rather
+    than the data volume.  Events without any later reading keep a NULL anchor.  No
+    reading table is sorted and no pairs beyond two buckets are formed.
     """
     keys = keys or ["subject_id"]
-    ev = events.select(*keys, F.col(event_ts).alias("_t"), F.lit(1).alias("_is_event"), F.lit(None).cast("timestamp_ntz").alias("_r"))
-    rd = readings.select(*keys, F.col(reading_ts).alias("_t"), F.lit(0).alias("_is_event"), F.col(reading_ts).alias("_r"))
-    both = ev.unionByName(rd).withColumn("_day", F.to_date("_t"))
-    running = Window.partitionBy(*keys, "_day").orderBy(F.col("_t").desc(), F.col("_is_event").asc()).rowsBetween(
+    ev = events.select(*keys, F.col(event_ts).alias("_t")).distinct()
+    first_bucket = F.floor(epoch_seconds("_t") / bucket_s)
+    probes = ev.select(*keys, "_t", F.explode(F.array(first_bucket, first_bucket + 1)).alias("_b"))
+    rd = readings.select(*keys, F.col(reading_ts).alias("_r")).withColumn(
+        "_b", F.floor(epoch_seconds("_r") / bucket_s)
+    )
+    near = (
+        probes.join(rd, [*keys, "_b"])
+        .where(F.col("_r") >= F.col("_t"))
+        .groupBy(*keys, "_t")
+        .agg(F.min("_r").alias("_near"))
+    )
+    firsts = rd.groupBy(*keys, "_b").agg(F.min("_r").alias("_first"))
+    far_events = ev.join(near, [*keys, "_t"], "left_anti").select(*keys, "_t", (first_bucket + 2).alias("_b"))
+    marks = far_events.select(*keys, "_b", "_t", F.lit(None).cast("timestamp_ntz").alias("_first"), F.lit(1).alias("_is_event"))
+    summary = firsts.select(*keys, "_b", F.lit(None).cast("timestamp_ntz").alias("_t"), "_first", F.lit(0).alias("_is_event"))
+    later = Window.partitionBy(*keys).orderBy(F.col("_b").desc(), F.col("_is_event").asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    same_day = both.withColumn("_anchor_day", F.min("_r").over(running)).where("_is_event = 1")
-
-    # First reading per day, and for every day that has an event the first reading of a later day.
-    reading_days = rd.groupBy(*keys, F.to_date("_t").alias("_day")).agg(F.min("_r").alias("_first"))
-    event_days = ev.select(*keys, F.to_date("_t").alias("_day")).distinct().withColumn(
-        "_first", F.lit(None).cast("timestamp_ntz")
+    far = (
+        summary.unionByName(marks)
+        .withColumn("_far", F.min("_first").over(later))
+        .where("_is_event = 1")
+        .select(*keys, "_t", "_far")
     )
-    later = Window.partitionBy(*keys).orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    days = (
-        reading_days.unionByName(event_days)
-        .groupBy(*keys, "_day")
-        .agg(F.min("_first").alias("_first"))
-        .withColumn("_later_first", F.min("_first").over(later))
+    anchors = ev.join(near, [*keys, "_t"], "left").join(far, [*keys, "_t"], "left").select(
+        *keys, F.col("_t").alias(event_ts), F.coalesce("_near", "_far").alias(out)
     )
-    anchored = same_day.join(days.select(*keys, "_day", "_later_first"), [*keys, "_day"], "left")
-    anchors = anchored.select(
-        *keys, F.col("_t").alias(event_ts), F.coalesce("_anchor_day", "_later_first").alias(out)
-    ).distinct()
     return events.join(anchors, [*keys, event_ts], "left")
 
 
