@@ -148,6 +148,12 @@ def hyper_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return variability.high_episodes(_readings(spark, tables_dir))
 
 
+def overnight_lows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject and night with overnight readings: low-glucose episodes that started before 06:00."""
+    readings = _readings(spark, tables_dir)
+    return variability.nocturnal_lows(readings, variability.low_episodes(readings))
+
+
 def sensor_wear(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject and month: readings, filled five-minute slots and the share of the month's slots filled."""
     return variability.sensor_wear(_readings(spark, tables_dir))

@@ -144,3 +144,30 @@ def sensor_wear(readings: DataFrame, slot_s: int = SLOT_S) -> DataFrame:
         expected.alias("expected_slots"),
         (F.col("n_slots") * 100.0 / expected).alias("wear_pct"),
     )
+
+
+NIGHT_END_S = 6 * 3600  # nights run from midnight to 06:00
+
+
+def nocturnal_lows(readings: DataFrame, episodes: DataFrame, night_end_s: int = NIGHT_END_S) -> DataFrame:
+    """Per subject and night with a reading between midnight and ``night_end_s``: low episodes starting then.
+
+    Nights come from one aggregate over the readings and episodes from another over
+    the episode table, joined on (subject, day); a night without an episode has 0.
+    """
+    sod = F.hour("ts") * 3600 + F.minute("ts") * 60 + F.second("ts")
+    nights = (
+        readings.where(F.col("glucose").isNotNull() & (sod < night_end_s))
+        .groupBy("subject_id", F.to_date("ts").alias("night"))
+        .agg(F.count(F.lit(1)).alias("n_readings"))
+    )
+    start_sod = F.hour("start_ts") * 3600 + F.minute("start_ts") * 60 + F.second("start_ts")
+    lows = (
+        episodes.where(start_sod < night_end_s)
+        .groupBy("subject_id", F.to_date("start_ts").alias("night"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    n = F.coalesce("_n", F.lit(0)).cast("bigint")
+    return nights.join(lows, ["subject_id", "night"], "left").select(
+        "subject_id", "night", "n_readings", n.alias("n_low_episodes"), (n > 0).alias("has_low")
+    )

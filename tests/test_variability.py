@@ -11,7 +11,8 @@ from glucoscope.operators.variability import low_episodes
 from tests.compare import assert_matches_oracle
 
 
-@pytest.mark.parametrize("name,min_rows", [("glucose_variability", 2), ("hypo_episodes", 10), ("hyper_episodes", 10), ("sensor_wear", 10)])
+@pytest.mark.parametrize("name,min_rows", [("glucose_variability", 2), ("hypo_episodes", 10), ("hyper_episodes", 10), ("sensor_wear", 10),
+                                            ("overnight_lows", 10)])
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_job_matches_reference_sql(spark, request, name, min_rows, tables):
     tables_dir = request.getfixturevalue(tables)
