@@ -99,14 +99,38 @@ def stretches(data: np.ndarray, at: np.ndarray, length: int) -> dict[str, np.nda
     return {"row": row, "start": start - at[row], "windows": windows, "anchor": anchor[place].view(np.int64), "content": content.view(np.int64)}
 
 
+def _earliest_here(found: dict[str, np.ndarray], rank: np.ndarray) -> dict[str, np.ndarray]:
+    """Mark stretches that start earlier in the same batch as ``known``, consecutive ones as one row.
+
+    They need not meet the rest of the table: each gets an anchor of its own, so that a
+    passage in very many documents doesn't gather in one task.
+    """
+    row, start, windows, anchor, content = (found[n] for n in ("row", "start", "windows", "anchor", "content"))
+    when = rank[row] << 32 | start
+    order = np.lexsort((when, content, anchor))
+    new = np.concatenate([[True], (anchor[order[1:]] != anchor[order[:-1]]) | (content[order[1:]] != content[order[:-1]])])
+    known = np.zeros(len(row), bool)
+    known[order] = when[order] > when[order[new]][np.cumsum(new) - 1]
+    # Rows are in text order: a known stretch right after another one of its text joins it.
+    joined = np.zeros(len(row), bool)
+    joined[1:] = known[1:] & known[:-1] & (row[1:] == row[:-1]) & (start[1:] == start[:-1] + windows[:-1])
+    keep = np.flatnonzero(~joined)
+    windows = np.add.reduceat(windows, keep)
+    own = _mix((anchor ^ content ^ when * 0x5851F42D4C957F2D).view(np.uint64)).view(np.int64)
+    return {"row": row[keep], "start": start[keep], "windows": windows, "anchor": np.where(known, own, anchor)[keep], "content": content[keep], "known": known[keep]}
+
+
 def _hash_stretches(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=16 << 20):
             found = stretches(*as_bytes(part.column("text")), length)
             if found:
+                _, rank = np.unique(part.column("doc_id").to_numpy(zero_copy_only=False), return_inverse=True)
+                found = _earliest_here(found, rank)
                 key = part.column("doc_id").take(pa.array(found["row"]))
-                names = ["anchor", "content", "start", "windows"]
-                columns = [key, *(pa.array(found[n]) for n in names[:2]), *(pa.array(found[n].astype(np.int32)) for n in names[2:])]
+                names = ["anchor", "content", "start", "windows", "known"]
+                types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()]
+                columns = [key, *(pa.array(found[n], t) for n, t in zip(names, types))]
                 for a in range(0, len(key), 50_000):
                     yield pa.RecordBatch.from_arrays([c.slice(a, 50_000) for c in columns], ["doc_id", *names])
 
@@ -220,12 +244,12 @@ def with_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     key = docs.schema["doc_id"]
     texts = docs.select("doc_id", "text")
     whole = ["start int", "windows int"]
-    hashes = texts.mapInArrow(_hash_stretches(length), f"doc_id {key.dataType.simpleString()}, anchor long, content long, {', '.join(whole)}")
+    hashes = texts.mapInArrow(_hash_stretches(length), f"doc_id {key.dataType.simpleString()}, anchor long, content long, {', '.join(whole)}, known boolean")
     alike = Window.partitionBy("anchor", "content").orderBy("doc_id", "start")
     shared = Window.partitionBy("anchor")
     found = (
         hashes.repartition("anchor")
-        .withColumn("later", F.rank().over(alike) > 1)
+        .withColumn("later", F.col("known") | (F.rank().over(alike) > 1))
         .withColumn("different", F.sum(F.when(F.col("later"), 0).otherwise(1)).over(shared))
         .where("later or different > 1")
         .select("doc_id", "anchor", "start", "windows",
