@@ -38,7 +38,8 @@ from glucoscope.llm.texts import as_bytes, slices
 LENGTH = 100
 ANCHOR = 24
 CROWD = 20_000
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
+HASHED_BYTES = 2_000_000
 EQUAL, PARTLY, CROWDED = 0, 1, 2
 
 _RNG = np.random.default_rng(20)
@@ -122,7 +123,8 @@ def _earliest_here(found: dict[str, np.ndarray], rank: np.ndarray) -> dict[str,
 
 def _hash_stretches(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        # Hashing takes about a hundred bytes of memory for each byte of text.
+        for part in slices(batches, limit=HASHED_BYTES):
             found = stretches(*as_bytes(part.column("text")), length)
             if found:
                 _, rank = np.unique(part.column("doc_id").to_numpy(zero_copy_only=False), return_inverse=True)

@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from glucoscope.llm.store import table
 from glucoscope.llm.texts import as_strings, slices
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 NEVER = 1 << 60
 #: Number of tokens, their ids and the tokens, both joined by spaces.
 Encoded = tuple[int, str, str]
