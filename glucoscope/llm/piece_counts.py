@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from glucoscope.llm.store import table
-from glucoscope.llm.texts import as_strings, slices
+from glucoscope.llm.texts import Recent, as_strings, slices
 
 SPACE = "▁"
-CACHED_WORDS = 400_000
+RECENT_WORDS = 250_000
 #: Ways to cut a text, the finest first; a model gets the first whose cuts no piece crosses.
 CUTS = [r" *[^\W\d_²³¹]+| *(?:[^\w ]|[\d_²³¹])+| +", r" *[^ ]+| +", r"(?s).+"]
 NO_PAIR = np.iinfo(np.int64).max
@@ -53,7 +53,7 @@ class PieceCounter:
         )
         self.pairs, self.ranks, self.made = (np.array(x, np.int64) for x in zip(*merges))
         self.known = len(pieces)
-        self.counts: dict[str, int] = {}
+        self.counts = Recent(RECENT_WORDS)
 
     def _merge(self, words: list[str]) -> np.ndarray:
         """Number of tokens of every word."""
@@ -110,13 +110,11 @@ class PieceCounter:
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of every text; an empty text has none."""
         split = [self.cut.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
-        if len(self.counts) > CACHED_WORDS:
-            self.counts.clear()
-        new = list(set().union(*split) - self.counts.keys())
+        new = self.counts.missing(set().union(*split))
         for a in range(0, len(new), 50_000):
             part = new[a : a + 50_000]
-            self.counts.update(zip(part, self._merge([w.replace(" ", SPACE) for w in part]).tolist()))
-        get = self.counts.__getitem__
+            self.counts.known.update(zip(part, self._merge([w.replace(" ", SPACE) for w in part]).tolist()))
+        get = self.counts.known.__getitem__
         return [sum(map(get, words)) for words in split]
 
 

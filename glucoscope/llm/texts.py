@@ -43,3 +43,19 @@ def as_strings(column: pa.Array) -> list[str]:
 def batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
     """A record batch of the schema from lists or arrays."""
     return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in schema], schema=schema)
+
+
+class Recent:
+    """Results for words seen lately: up to about ``limit`` new ones and the generation before them."""
+
+    def __init__(self, limit: int):
+        self.limit, self.known, self.before = limit, {}, {}
+
+    def missing(self, words: set) -> list:
+        """Those of ``words`` without a result; all others are then in ``known``."""
+        if len(self.known) > self.limit:
+            self.known, self.before = {}, self.known
+        absent = words - self.known.keys()
+        back = absent & self.before.keys()
+        self.known.update((w, self.before[w]) for w in back)
+        return list(absent - back)

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from glucoscope.llm.store import table
-from glucoscope.llm.texts import as_strings, slices
+from glucoscope.llm.texts import Recent, as_strings, slices
 
-CACHED_WORDS = 200_000
+RECENT_WORDS = 150_000
 NEVER = 1 << 60
 #: Number of tokens, their ids and the tokens, both joined by spaces.
 Encoded = tuple[int, str, str]
@@ -66,8 +66,7 @@ class WordCodec:
         keys = np.array([a << 32 | b for a, b in self.merge], np.int64)
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], np.array([*self.merge.values()], np.int64)[order]
-        self.words: dict[str, Encoded] = {}
-        self.chunks: dict[str, Encoded] = {}
+        self.words, self.chunks = Recent(RECENT_WORDS), Recent(RECENT_WORDS)
 
     def _propose(self, symbols: str) -> list[int]:
         """Longest tokens from the left; ``symbols`` is one word in byte letters, its end mark included."""
@@ -139,13 +138,12 @@ class WordCodec:
         """Remember the encoding of texts without spaces."""
         # Capital sigma becomes the same letter everywhere in a word.
         split = [self.split.findall(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower()) for c in chunks]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        new = list(set().union(*split) - self.words.keys())
+        new = self.words.missing(set().union(*split))
+        known, token = self.words.known, self.token
         for word, ids in zip(new, self.encode_words(new)):
-            self.words[word] = (len(ids), " ".join(map(str, ids)), " ".join([self.token[i] for i in ids]))
+            known[word] = (len(ids), " ".join(map(str, ids)), " ".join([token[i] for i in ids]))
         for chunk, words in zip(chunks, split):
-            self.chunks[chunk] = self._joined([self.words[w] for w in words])
+            self.chunks.known[chunk] = self._joined([known[w] for w in words])
 
     @staticmethod
     def _joined(parts: list[Encoded]) -> Encoded:
@@ -164,11 +162,9 @@ class WordCodec:
             parts = self.special.split(t) if "<|" in t else [t]
             # Every second part is a special token.
             split.append([c for k, p in enumerate(parts) for c in ([p] if k % 2 else p.replace("\n", " ").split(" "))])
-        if len(self.chunks) > CACHED_WORDS:
-            self.chunks.clear()
-        self.chunks |= {t: (1, str(i), t) for t, i in self.added.items()}
-        self._learn(list(set().union(*split) - self.chunks.keys()))
-        get = self.chunks.__getitem__
+        self._learn(self.chunks.missing(set().union(*split) - self.added.keys()))
+        self.chunks.known |= {t: (1, str(i), t) for t, i in self.added.items()}
+        get = self.chunks.known.__getitem__
         for chunks in split:
             # Chunks that hold white space alone have no tokens.
             yield self._joined([e for e in map(get, chunks) if e[0]])
