@@ -78,6 +78,8 @@ def _search(items: dict[str, list[int]], error_rate: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import ahocorasick
 
+        if not items:
+            return
         patterns = [Pattern(t, error_rate) for t in items]
         places: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for k, p in enumerate(patterns):

@@ -23,13 +23,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from glucoscope.llm.store import fold, stored, table
 from glucoscope.llm.texts import LOWER, slices
 
 DEPTH = 5
-MAX_STRINGS = 1_500_000
-HEAD_WORDS = 250_000
+MAX_STRINGS = 1_000_000
+HEAD_WORDS = 200_000
 #: Bytes that no UTF-8 text has, before and after each text.
 START, END = b"\xfe", b"\xff"
 CACHE_BITS = 22
@@ -175,6 +176,18 @@ class ContextTree:
         return np.bincount(row, logs, len(texts))
 
 
+def most_frequent(rows: DataFrame, count: str, most: int) -> DataFrame:
+    """Rows whose ``count`` is above a limit that leaves ``most`` of them or fewer, without sorting them all."""
+    step = F.floor(8 * F.log2(count)).cast("int")
+    least, held = 0, 0
+    for r in rows.groupBy(step.alias("step")).count().orderBy(F.desc("step")).toLocalIterator():
+        held += r["count"]
+        if held > most:
+            least = r["step"] + 1
+            break
+    return rows.where(step >= least)
+
+
 def learn_tree(texts: DataFrame, max_strings: int = MAX_STRINGS) -> ContextTree:
     """Count the column ``text``, null as empty, and build the tree."""
     full = stored(texts.select("text").mapInArrow(_count_strings, "string long, n long").groupBy("string").agg(F.sum("n").alias("n")), "byte-strings")
@@ -182,14 +195,8 @@ def learn_tree(texts: DataFrame, max_strings: int = MAX_STRINGS) -> ContextTree:
     levels = full.select("n", depths.alias("s")).groupBy("s.depth", "s.string").agg(F.sum("n").alias("n"))
     # A context has at most 256 next bytes.
     context = Window.partitionBy("depth", F.shiftright("string", 8))
-    levels = stored(levels.withColumn("size", F.floor(F.log2(F.sum("n").over(context))).cast("int")), "contexts")
-    least, held = 0, 0
-    for r in levels.groupBy("size").count().orderBy(F.desc("size")).toLocalIterator():
-        held += r["count"]
-        if held > max_strings:
-            least = r["size"] + 1
-            break
-    rows = levels.where(F.col("size") >= least).select("depth", "string", "n").toArrow()
+    levels = stored(levels.withColumn("size", F.sum("n").over(context)), "contexts")
+    rows = most_frequent(levels, "size", max_strings).select("depth", "string", "n").toArrow()
     depth, string, n = (rows.column(c).to_numpy() for c in ("depth", "string", "n"))
     return ContextTree.build({d: counted(string[depth == d], n[depth == d]) for d in range(DEPTH + 1)})
 
@@ -212,9 +219,12 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     total = n_words + ends
     below = math.log10(total + 0.5 * (distinct + (ends > 0) + 1))
     # The commonest words are looked up in the tasks; only rows of other words are shuffled.
-    head = {r["word"].encode(): math.log10(r["c"] + 0.5) for r in words.orderBy(F.desc("c"), "word").limit(HEAD_WORDS).toLocalIterator()}
+    rows = most_frequent(words, "c", HEAD_WORDS).toArrow()
+    logs = np.log10(rows.column("c").to_numpy() + 0.5).tolist()
+    head = dict(zip(rows.column("word").cast(pa.binary()).to_pylist(), logs))
     shared = docs.sparkSession.sparkContext.broadcast((tree, head))
     end = math.log10(ends + 0.5)
+    names = ["_row", "word", "k", "own", "sizes", "known", "base", "code"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, head = shared.value
@@ -234,34 +244,34 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
                 sizes.append(n)
                 known.append(hits)
                 base.append(logs)
-            # No word holds a space, so a document's own row joins no word.
-            own = [b" %d" % i for i in ids]
-            rows, names, times = zip(*tail) if tail else ((), (), ())
-            n = len(tail)
+            # A document's own row carries its columns; no word holds a space, so it joins no word.
+            own = pa.StructArray.from_arrays([part.column(c) for c in kept], kept)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(ids + list(rows), pa.int64()),
-                    pa.array(own + list(names), pa.binary()).cast(pa.string()),
-                    pa.array([0] * len(ids) + list(times), pa.int64()),
-                    pa.array(sizes + [None] * n, pa.int64()),
-                    pa.array(known + [None] * n, pa.int64()),
-                    pa.array(base + [None] * n, pa.float64()),
-                    pa.array(np.concatenate([tree.score(texts), np.zeros(n)]), mask=np.arange(len(ids) + n) >= len(ids)),
+                    part.column("_row"), pa.array([" %d" % i for i in ids]), pa.array([0] * len(ids)), own,
+                    pa.array(sizes), pa.array(known), pa.array(base), pa.array(tree.score(texts)),
                 ],
-                ["_row", "word", "k", "sizes", "known", "base", "code"],
+                names,
             )
-
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    scored = numbered.select("_row", "text").mapInArrow(run, "_row long, word string, k long, sizes long, known long, base double, code double")
+            if tail:
+                rows, words, times = zip(*tail)
+                empty = [pa.nulls(len(rows), t) for t in (own.type, pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(words, pa.binary()).cast(pa.string()), pa.array(times), *empty], names)
+
+    fields = StructType([StructField(n, t) for n, t in zip(names, (
+        LongType(), StringType(), LongType(), StructType([docs.schema[c] for c in kept]), LongType(), LongType(), DoubleType(), DoubleType()
+    ))])
+    scored = docs.select("text", *kept, F.monotonically_increasing_id().alias("_row")).mapInArrow(run, fields)
     c = F.coalesce("c", F.lit(0))
     sums = scored.join(words, "word", "left").groupBy("_row").agg(
+        F.first("own", ignorenulls=True).alias("own"),
         F.max("sizes").alias("n_tokens"),
         (F.sum("known") + F.sum(F.when(c > 0, F.col("k")).otherwise(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.sum("base") + F.sum(F.col("k") * F.log10(c + 0.5)) - F.max("sizes") * below).alias("base_score"),
         F.max("code").alias("score"),
     )
-    return numbered.select("_row", *kept).join(sums, "_row").select(*kept, *added)
+    return sums.select(*[F.col("own")[c].alias(c) for c in kept], *added)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

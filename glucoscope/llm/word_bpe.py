@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from glucoscope.llm.store import table
 from glucoscope.llm.texts import Recent, as_strings, slices
 
-RECENT_WORDS = 150_000
+RECENT_WORDS = 200_000
 NEVER = 1 << 60
 #: Number of tokens, their ids and the tokens, both joined by spaces.
 Encoded = tuple[int, str, str]
@@ -137,7 +137,8 @@ class WordCodec:
     def _learn(self, chunks: list[str]) -> None:
         """Remember the encoding of texts without spaces."""
         # Capital sigma becomes the same letter everywhere in a word.
-        split = [self.split.findall(unicodedata.normalize("NFC", c).replace("Σ", "σ").lower()) for c in chunks]
+        plain = [c.lower() if c.isascii() else unicodedata.normalize("NFC", c).replace("Σ", "σ").lower() for c in chunks]
+        split = list(map(self.split.findall, plain))
         new = self.words.missing(set().union(*split))
         known, token = self.words.known, self.token
         for word, ids in zip(new, self.encode_words(new)):
