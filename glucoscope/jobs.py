@@ -16,7 +16,7 @@ from glucoscope.operators import evaluation, modes, profiles, ranges, sequence,
 from glucoscope.plans import clustering, meals
 from glucoscope.session import work_dir
 from glucoscope.sources import catalog, ingest, sinks
-from glucoscope.sources.tables import read_table
+from glucoscope.sources.tables import CGM_ROWS, PUMP_ROWS, read_table, table_path
 from glucoscope.streaming import incremental, streams
 from glucoscope.streaming import tables as bucketed
 
@@ -44,7 +44,7 @@ def cgm_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = read_table(spark, tables_dir, "cgm_rows")
     ingest.cgm_quarantine(rows, read_table(spark, tables_dir, "uploads")).write.parquet(f"{work}/quarantine")
     bucketed.write_bucketed(ingest.ingest_cgm(rows), f"{work}/readings")
-    return bucketed.read_bucketed(spark, f"{work}/readings", ingest.READING_COLUMNS)
+    return bucketed.read_readings(spark, f"{work}/readings")
 
 
 def pump_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def pump_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = read_table(spark, tables_dir, "pump_rows")
     ingest.pump_quarantine(rows, read_table(spark, tables_dir, "uploads")).write.parquet(f"{work}/quarantine")
     bucketed.write_bucketed(ingest.ingest_pump(rows), f"{work}/pump")
-    return bucketed.read_bucketed(spark, f"{work}/pump", ingest.PUMP_ENTRY_COLUMNS)
+    return bucketed.read_pump_entries(spark, f"{work}/pump")
 
 
 def cgm_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -395,7 +395,8 @@ def dbscan_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, columns and cells of each device-export table."""
     names = ["cgm_rows", "pump_rows", "uploads", "subjects", "device_models"]
-    return catalog.table_shape({n: read_table(spark, tables_dir, n) for n in names})
+    # Read as stored: a declared schema would hide further columns.
+    return catalog.table_shape({n: spark.read.parquet(table_path(tables_dir, n)) for n in names})
 
 
 def upload_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -452,7 +453,7 @@ def range_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the range report as titled CSV per subject (Manual Mode row first) and read it back."""
     path = work_dir(spark, "range_report_csv")
     sinks.write_range_report(_report_plan(spark, tables_dir), path, ranges.SEGMENTS, ranges.BAND_NAMES)
-    return spark.read.option("header", True).csv(path)
+    return sinks.read_range_report(spark, path, ranges.SEGMENTS, ranges.BAND_NAMES)
 
 
 # ---------------------------------------------------------------- incremental and streaming ingest
@@ -470,7 +471,7 @@ def cgm_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, read_table(spark, tables_dir, "cgm_rows"), read_table(spark, tables_dir, "uploads"),
         f"{work}/readings", f"{work}/ledger",
     )
-    return bucketed.read_bucketed(spark, f"{work}/readings", ingest.READING_COLUMNS)
+    return bucketed.read_readings(spark, f"{work}/readings")
 
 
 def pump_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -480,28 +481,37 @@ def pump_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, read_table(spark, tables_dir, "pump_rows"), read_table(spark, tables_dir, "uploads"),
         f"{work}/pump", f"{work}/ledger",
     )
-    return bucketed.read_bucketed(spark, f"{work}/pump", ingest.PUMP_ENTRY_COLUMNS)
+    return bucketed.read_pump_entries(spark, f"{work}/pump")
 
 
 def cgm_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensor rows ingested as a checkpointed stream into the readings table."""
     work = work_dir(spark, "cgm_stream_ingest")
     streams.ingest_cgm_stream(spark, _stream_source(tables_dir, "cgm_rows"), f"{work}/readings", f"{work}/checkpoint").awaitTermination()
-    return bucketed.read_bucketed(spark, f"{work}/readings", ingest.READING_COLUMNS)
+    return bucketed.read_readings(spark, f"{work}/readings")
 
 
 def pump_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pump rows ingested as a checkpointed stream into the pump-entry table."""
     work = work_dir(spark, "pump_stream_ingest")
     streams.ingest_pump_stream(spark, _stream_source(tables_dir, "pump_rows"), f"{work}/pump", f"{work}/checkpoint").awaitTermination()
-    return bucketed.read_bucketed(spark, f"{work}/pump", ingest.PUMP_ENTRY_COLUMNS)
+    return bucketed.read_pump_entries(spark, f"{work}/pump")
 
 
 def mode_switch_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each subject's switch time maintained from the pump rows read as a stream."""
     work = work_dir(spark, "mode_switch_stream")
     streams.mode_switch_stream(spark, _stream_source(tables_dir, "pump_rows"), f"{work}/switches", f"{work}/checkpoint").awaitTermination()
-    return bucketed.read_bucketed(spark, f"{work}/switches", ["subject_id", "switch_ts"])
+    schema = modes.mode_switch_times(_no_entries(spark)).schema
+    return bucketed.read_merged(spark, f"{work}/switches", schema, streams.earliest_switch)
+
+
+def _no_readings(spark: SparkSession) -> DataFrame:
+    return ingest.ingest_cgm(spark.createDataFrame([], CGM_ROWS))
+
+
+def _no_entries(spark: SparkSession) -> DataFrame:
+    return ingest.ingest_pump(spark.createDataFrame([], PUMP_ROWS))
 
 
 def _derived_stream(spark: SparkSession, tables_dir: str, name: str, derive, columns: list[str]) -> DataFrame:
@@ -510,7 +520,8 @@ def _derived_stream(spark: SparkSession, tables_dir: str, name: str, derive, col
         spark, _stream_source(tables_dir, "cgm_rows"), _stream_source(tables_dir, "pump_rows"), work,
         f"{work}/checkpoint", derive,
     ).awaitTermination()
-    return bucketed.read_bucketed(spark, f"{work}/result", columns)
+    schema = derive(_no_readings(spark), _no_entries(spark)).schema
+    return bucketed.read_published(spark, f"{work}/result", schema).select(*columns)
 
 
 def _daily_bands(readings: DataFrame, entries: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ NIGHT_END_S = 6 * 3600  # nights run from midnight to 06:00
 
 
 def nocturnal_lows(readings: DataFrame, episodes: DataFrame, night_end_s: int = NIGHT_END_S) -> DataFrame:
-    """Per subject and night with a reading between midnight and ``night_end_s``: low episodes starting then.
+    """Per subject and night with a reading between midnight and ``night_end_s``: low episodes reaching into that time.
 
     Nights come from one aggregate over the readings and episodes from another over
     the episode table, joined on (subject, day); a night without an episode has 0.
@@ -161,10 +161,13 @@ def nocturnal_lows(readings: DataFrame, episodes: DataFrame, night_end_s: int =
         .groupBy("subject_id", F.to_date("ts").alias("night"))
         .agg(F.count(F.lit(1)).alias("n_readings"))
     )
-    start_sod = F.hour("start_ts") * 3600 + F.minute("start_ts") * 60 + F.second("start_ts")
+    # An episode belongs to every night it reaches into, also one that began before midnight.
+    day = F.explode(F.sequence(F.to_date("start_ts"), F.to_date("end_ts")))
+    begins = F.hour("start_ts") * 3600 + F.minute("start_ts") * 60 + F.second("start_ts")
     lows = (
-        episodes.where(start_sod < night_end_s)
-        .groupBy("subject_id", F.to_date("start_ts").alias("night"))
+        episodes.select("subject_id", day.alias("night"), "start_ts", begins.alias("_begins"))
+        .where((F.col("night") > F.to_date("start_ts")) | (F.col("_begins") < night_end_s))
+        .groupBy("subject_id", "night")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     n = F.coalesce("_n", F.lit(0)).cast("bigint")

@@ -39,8 +39,10 @@ nights AS (
   FROM readings WHERE hour(ts) < 6 GROUP BY subject_id, CAST(ts AS DATE)
 ),
 lows AS (
-  SELECT subject_id, CAST(start_ts AS DATE) AS night, count(*) AS n
-  FROM episodes WHERE hour(start_ts) < 6 GROUP BY subject_id, CAST(start_ts AS DATE)
+  SELECT n.subject_id, n.night, count(*) AS n
+  FROM nights n JOIN episodes e
+    ON e.subject_id = n.subject_id AND e.start_ts < n.night + INTERVAL 6 HOUR AND e.end_ts >= n.night
+  GROUP BY n.subject_id, n.night
 )
 SELECT n.subject_id, n.night, n.n_readings, coalesce(l.n, 0)::BIGINT AS n_low_episodes, coalesce(l.n, 0) > 0 AS has_low
 FROM nights n LEFT JOIN lows l ON l.subject_id = n.subject_id AND l.night = n.night

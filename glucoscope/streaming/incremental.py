@@ -2,7 +2,7 @@
 
 A ledger table records every applied upload.  Each step takes the next few
 unapplied uploads in ``(uploaded_at, upload_id)`` order (a bounded top-k, never the
-whole upload list), upserts their rows, then appends them to the ledger.  A stop
+whole upload list), adds their rows, then appends them to the ledger.  A stop
 anywhere leaves either the ledger without the batch (it is applied again on
 restart, which the idempotent merge makes harmless) or the batch fully recorded.
 Within one step the uploads' rows are merged together; the merge rules do not
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucoscope.sources import ingest
-from glucoscope.streaming.tables import DEFAULT_BUCKETS, path_exists, upsert
+from glucoscope.streaming.tables import DEFAULT_BUCKETS, append, path_exists
 
 LEDGER_SCHEMA = "upload_id BIGINT, uploaded_at TIMESTAMP_NTZ, step BIGINT"
 
@@ -34,15 +34,15 @@ def pending_uploads(spark: SparkSession, uploads: DataFrame, ledger_path: str, l
 
 
 def apply_uploads(spark: SparkSession, rows: DataFrame, upload_ids: list[int], table_path: str,
-                  to_entries: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame],
+                  to_entries: Callable[[DataFrame], DataFrame],
                   buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert the rows of the given uploads; the id list is pushed into the scan as an IN filter."""
+    """Add the rows of the given uploads; the id list is pushed into the scan as an IN filter."""
     batch = rows.where(F.col("upload_id").isin(upload_ids))
-    upsert(spark, to_entries(batch), table_path, merge, buckets)
+    append(to_entries(batch), table_path, buckets)
 
 
 def merge_exports(spark: SparkSession, rows: DataFrame, uploads: DataFrame, table_path: str, ledger_path: str,
-                  to_entries: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame],
+                  to_entries: Callable[[DataFrame], DataFrame],
                   uploads_per_step: int = 8, max_steps: int | None = None, buckets: int = DEFAULT_BUCKETS) -> int:
     """Apply unapplied exports step by step until none is left (or ``max_steps``); returns steps run."""
     steps = 0
@@ -50,7 +50,7 @@ def merge_exports(spark: SparkSession, rows: DataFrame, uploads: DataFrame, tabl
         batch = pending_uploads(spark, uploads, ledger_path, uploads_per_step)
         if not batch:
             break
-        apply_uploads(spark, rows, [b[0] for b in batch], table_path, to_entries, merge, buckets)
+        apply_uploads(spark, rows, [b[0] for b in batch], table_path, to_entries, buckets)
         spark.createDataFrame(batch, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
         steps += 1
     return steps
@@ -59,10 +59,10 @@ def merge_exports(spark: SparkSession, rows: DataFrame, uploads: DataFrame, tabl
 def merge_cgm_exports(spark: SparkSession, cgm_rows: DataFrame, uploads: DataFrame, table_path: str,
                       ledger_path: str, **options) -> int:
     """Readings table: one row per subject and instant, largest glucose and isig, smallest event."""
-    return merge_exports(spark, cgm_rows, uploads, table_path, ledger_path, ingest.ingest_cgm, ingest.merge_readings, **options)
+    return merge_exports(spark, cgm_rows, uploads, table_path, ledger_path, ingest.ingest_cgm, **options)
 
 
 def merge_pump_exports(spark: SparkSession, pump_rows: DataFrame, uploads: DataFrame, table_path: str,
                        ledger_path: str, **options) -> int:
     """Pump-entry table: an entry is stored once however many exports carry it."""
-    return merge_exports(spark, pump_rows, uploads, table_path, ledger_path, ingest.ingest_pump, DataFrame.distinct, **options)
+    return merge_exports(spark, pump_rows, uploads, table_path, ledger_path, ingest.ingest_pump, **options)

@@ -59,7 +59,7 @@ def test_cgm_stream_restart_loses_and_doubles_nothing(spark, odd):
     _stage(src, incoming, ["part2", "part3"])
     # A restart with the same checkpoint picks up only the new files.
     streams.ingest_cgm_stream(spark, incoming, table, ckpt).awaitTermination()
-    got = bucketed.read_bucketed(spark, table, ingest.READING_COLUMNS)
+    got = bucketed.read_readings(spark, table)
     assert sorted(spark_rows(got)) == sorted(spark_rows(jobs.cgm_ingest(spark, odd)))
 
 
@@ -76,8 +76,9 @@ def test_derived_stream_late_pump_rows_move_results(spark, sf001):
     _stage(pump_src, pump_in, ["part0"])
     streams.derived_stream(spark, cgm_in, pump_in, work, ckpt, jobs._range_report).awaitTermination()
     cols = ["subject_id", "mode"] + [c for c in jobs.time_in_range_report(spark, sf001).columns if c not in ("subject_id", "mode")]
-    got = bucketed.read_bucketed(spark, f"{work}/result", cols)
-    assert sorted(spark_rows(got)) == sorted(spark_rows(jobs.time_in_range_report(spark, sf001).select(*cols)))
+    report = jobs.time_in_range_report(spark, sf001).select(*cols)
+    got = bucketed.read_published(spark, f"{work}/result", report.schema)
+    assert sorted(spark_rows(got)) == sorted(spark_rows(report))
 
 
 def test_incremental_merge_resumes_and_replays_idempotently(spark, odd):
@@ -90,10 +91,38 @@ def test_incremental_merge_resumes_and_replays_idempotently(spark, odd):
     assert applied == first
     # Resume after the stop, then apply an already applied upload again.
     incremental.merge_cgm_exports(spark, rows, uploads, table, ledger, uploads_per_step=5)
-    before = sorted(spark_rows(bucketed.read_bucketed(spark, table, ingest.READING_COLUMNS)))
-    incremental.apply_uploads(spark, rows, [first[0]], table, ingest.ingest_cgm, ingest.merge_readings)
-    after = sorted(spark_rows(bucketed.read_bucketed(spark, table, ingest.READING_COLUMNS)))
+    before = sorted(spark_rows(bucketed.read_readings(spark, table)))
+    incremental.apply_uploads(spark, rows, [first[0]], table, ingest.ingest_cgm)
+    after = sorted(spark_rows(bucketed.read_readings(spark, table)))
     assert before == after
     listed = rows.join(uploads.select("upload_id"), "upload_id", "left_semi")
     assert after == sorted(spark_rows(ingest.ingest_cgm(listed)))
     assert spark.read.parquet(ledger).select("upload_id").distinct().count() == uploads.count()
+
+
+CGM = "subject_id long, upload_id long, row_index long, date_text string, time_text string, sensor_glucose double, isig_value double, sensor_event string"
+PUMP = "subject_id long, upload_id long, row_index long, date_text string, time_text string, alarm string, carb_input_g double, bolus_delivered_u double, basal_rate_u_h double, bg_reading double, event_marker string"
+
+
+def test_either_table_may_arrive_first_and_results_may_empty(spark):
+    """Switches made up for the test: pump rows come first, then readings, then a pump row that empties the result."""
+    work = tempfile.mkdtemp(prefix="order-")
+    cgm_in, pump_in = tempfile.mkdtemp(prefix="cgm-in-"), tempfile.mkdtemp(prefix="pump-in-")
+
+    def later_readings(readings, entries):
+        last = entries.groupBy("subject_id").agg(F.max("ts").alias("last"))
+        return readings.join(last, "subject_id").where("ts > last").select("subject_id", "ts")
+
+    def run():
+        streams.derived_stream(spark, cgm_in, pump_in, work, f"{work}/ckpt", later_readings, buckets=4).awaitTermination()
+        schema = later_readings(jobs._no_readings(spark), jobs._no_entries(spark)).schema
+        return sorted(r[0] for r in bucketed.read_published(spark, f"{work}/result", schema).collect())
+
+    pump = lambda *rows: spark.createDataFrame([(s, 1, k, "1/2/2024", t, None, 5.0, None, None, None, None) for k, (s, t) in enumerate(rows)], PUMP)
+    pump((1, "8:00:00"), (2, "8:00:00"), (3, "8:00:00")).coalesce(1).write.mode("append").parquet(pump_in)
+    assert run() == []
+    readings = [(s, 2, s, "1/2/2024", "9:00:00", 100.0, None, None) for s in (1, 2, 3)]
+    spark.createDataFrame(readings, CGM).coalesce(1).write.mode("append").parquet(cgm_in)
+    assert run() == [1, 2, 3]
+    pump((2, "10:00:00")).coalesce(1).write.mode("append").parquet(pump_in)
+    assert run() == [1, 3]

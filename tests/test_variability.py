@@ -38,3 +38,14 @@ def test_episode_crosses_midnight_and_breaks_on_gaps(spark):
     got = sorted((r["start_ts"].strftime("%d %H:%M"), r["n_readings"], r["min_glucose"], r["duration_s"])
                  for r in low_episodes(_series(spark, points)).collect())
     assert got == [("01 23:35", 7, 55.0, 1800), ("02 01:00", 5, 61.0, 1200)]
+
+
+def test_a_low_that_began_before_midnight_counts_for_the_night(spark):
+    """Readings made up for the test: low from 23:50 to 01:45, then normal."""
+    from datetime import datetime, timedelta
+
+    from glucoscope.operators.variability import nocturnal_lows
+
+    readings = spark.createDataFrame([(1, datetime(2024, 1, 2) + timedelta(minutes=m), 60.0) for m in range(0, 360, 5)], "subject_id long, ts timestamp_ntz, glucose double")
+    episodes = spark.createDataFrame([(1, datetime(2024, 1, 1, 23, 50), datetime(2024, 1, 2, 1, 45))], "subject_id long, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    assert [(str(r.night), r.n_low_episodes, r.has_low) for r in nocturnal_lows(readings, episodes).collect()] == [("2024-01-02", 1, True)]
