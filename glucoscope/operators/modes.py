@@ -16,6 +16,7 @@ AUTO_MODE_MARKER = "AUTO MODE ACTIVE PLGM OFF"
 AUTO = "Auto Mode"
 MANUAL = "Manual Mode"
 MODES = (MANUAL, AUTO)
+DAY_GROUPS = 32
 
 
 def mode_switch_times(pump: DataFrame, marker: str = AUTO_MODE_MARKER, keys: tuple[str, ...] = ("subject_id",)) -> DataFrame:
@@ -37,12 +38,14 @@ def mode_column(before_mode: str = "auto") -> F.Column:
 def readings_by_mode(readings: DataFrame, switches: DataFrame, before_mode: str = "auto") -> DataFrame:
     """Non-missing readings of subjects with a switch, tagged with mode and calendar day.
 
-    The switches table has one row per subject.  Adaptive execution broadcasts it
-    when its measured size is under the broadcast threshold; otherwise the join is
-    sort-merge and AQE splits the partition of a subject with outsized volume.
+    The switches table has one row per subject.  It is repeated for each of ``DAY_GROUPS``
+    groups of days, and readings meet it by subject and group, so the readings of a subject
+    with outsized volume are spread over as many tasks.
     """
     present = readings.where(F.col("glucose").isNotNull()).select("subject_id", "ts", "glucose")
-    return present.join(switches, "subject_id").select(
+    grouped = present.withColumn("_days", F.pmod(F.xxhash64(F.to_date("ts")), F.lit(DAY_GROUPS)).cast("int"))
+    repeated = switches.withColumn("_days", F.explode(F.sequence(F.lit(0), F.lit(DAY_GROUPS - 1))))
+    return grouped.join(repeated, ["subject_id", "_days"]).select(
         "subject_id",
         "ts",
         "glucose",

@@ -74,7 +74,7 @@ def test_range_report_csv_layout(spark, sf001):
         lines = open(f).read().splitlines()
         header = lines[0].split(",")
         assert header[0] == "" and header[1] == report_title("overnight", "hyper")
-        assert header[13] == "Whole Day Percentage time in hyperglycemia (CGM > 180 mg/dL)"
+        assert header[13] == "Whole day: percent of slots high (above 180 mg/dL)"
         assert len(header) == 19
         assert [ln.split(",")[0] for ln in lines[1:]] == ["Manual Mode", "Auto Mode"]
         cells = lines[2].split(",")
