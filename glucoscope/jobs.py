@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from glucoscope.functions import series as S
 from glucoscope.operators import dbscan as dbscan_op
-from glucoscope.operators import evaluation, modes, profiles, ranges, sequence, variability
-from glucoscope.plans import clustering, meals
-from glucoscope.session import work_dir
+from glucoscope.operators import evaluation, insulin, modes, profiles, ranges, sensors, sequence, variability
+from glucoscope.plans import clustering, meals, prediction
+from glucoscope.session import configure, work_dir
 from glucoscope.sources import catalog, ingest, sinks
 from glucoscope.sources.tables import CGM_ROWS, PUMP_ROWS, read_table, table_path
 from glucoscope.streaming import incremental, streams
@@ -133,6 +133,12 @@ def time_in_range_clinical(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranges.range_report(counts, switches, average_over="all_days", fill="none")
 
 
+def auto_mode_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paired change of each clinical report cell from manual to automatic mode, without shared accounts."""
+    shared = read_table(spark, tables_dir, "subjects").where("is_demo").select("subject_id")
+    return ranges.mode_effect(time_in_range_clinical(spark, tables_dir).join(shared, "subject_id", "left_anti"))
+
+
 def glucose_variability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject and mode: mean glucose, population deviation, coefficient of variation and GMI."""
     return variability.glucose_variability(readings_by_mode(spark, tables_dir))
@@ -159,6 +165,27 @@ def sensor_wear(spark: SparkSession, tables_dir: str) -> DataFrame:
     return variability.sensor_wear(_readings(spark, tables_dir))
 
 
+def sensor_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor model's readings against finger-stick meter values: pairs, relative difference and bias."""
+    return sensors.sensor_accuracy(
+        ingest.parsed_cgm_rows(read_table(spark, tables_dir, "cgm_rows")),
+        ingest.parsed_pump_rows(read_table(spark, tables_dir, "pump_rows")),
+        read_table(spark, tables_dir, "uploads"),
+    )
+
+
+def sensor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor worn: its model, readings, missing values, life and longest gap."""
+    return sensors.sensor_sessions(
+        ingest.parsed_cgm_rows(read_table(spark, tables_dir, "cgm_rows")), read_table(spark, tables_dir, "uploads")
+    )
+
+
+def insulin_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bolus and basal insulin, hours with a basal rate and carbohydrates per subject and day."""
+    return insulin.insulin_daily_totals(_pump_entries(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- meals
 
 
@@ -299,6 +326,24 @@ def meal_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return meals.meal_funnel(_meal_tables(spark, tables_dir))
 
 
+def meal_response_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean glucose curve around meals per label, before and after the switch to automatic mode."""
+    return meals.meal_response_curves(complete_meal_series(spark, tables_dir), mode_switch_times(spark, tables_dir))
+
+
+def carb_label_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meal's carbohydrate label and the one predicted from its response, learnt from other subjects."""
+    configure(spark)
+    return prediction.carb_label_prediction(_features(spark, tables_dir))
+
+
+def unlogged_meals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every window of readings without a logged intake, scored by its likeness to a meal response."""
+    configure(spark)
+    quiet = prediction.quiet_windows(_readings(spark, tables_dir), meals.meal_intakes(_pump_entries(spark, tables_dir)))
+    return prediction.unlogged_meals(_features(spark, tables_dir), quiet)
+
+
 # ---------------------------------------------------------------- scaling and clustering
 
 

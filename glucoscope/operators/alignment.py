@@ -85,6 +85,33 @@ def asof_forward(events: DataFrame, readings: DataFrame, keys: list[str] | None
     return events.join(anchors, [*keys, event_ts], "left")
 
 
+def nearest_reading(events: DataFrame, readings: DataFrame, max_apart_s: int, values: list[str],
+                    keys: list[str] | None = None, ts: str = "ts") -> DataFrame:
+    """Events with the ``values`` of the reading nearest in time, at most ``max_apart_s`` before or after.
+
+    Of two readings equally near the earlier counts; events without one are left out.
+    Readings close to midnight also join the neighbouring day, so each (keys, day) is
+    searched alone by one pass in each direction and no pairs are formed.
+    """
+    keys = keys or ["subject_id"]
+    reading = F.struct(F.col(ts), *values)
+    reach = F.make_dt_interval(secs=F.lit(max_apart_s))
+    days = F.sequence(F.to_date(F.col(ts) - reach), F.to_date(F.col(ts) + reach))
+    found = readings.select(*keys, ts, F.explode(days).alias("_day"), reading.alias("_reading"))
+    both = events.withColumns({"_day": F.to_date(ts), "_event": F.lit(True)}).unionByName(found, allowMissingColumns=True)
+    group, first = Window.partitionBy(*keys, "_day"), F.col("_event").asc_nulls_first()
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    before = F.last("_reading", ignorenulls=True).over(group.orderBy(F.col(ts).asc(), first).rowsBetween(*so_far))
+    after = F.last("_reading", ignorenulls=True).over(group.orderBy(F.col(ts).desc(), first).rowsBetween(*so_far))
+    near = both.withColumns({"_before": before, "_after": after}).where("_event")
+    back = F.timestamp_diff("SECOND", F.col(f"_before.{ts}"), F.col(ts))
+    ahead = F.timestamp_diff("SECOND", F.col(ts), F.col(f"_after.{ts}"))
+    best = F.when(F.coalesce(back <= ahead, back.isNotNull()), F.col("_before")).otherwise(F.col("_after"))
+    return near.where(F.least(back, ahead) <= max_apart_s).select(*events.columns, best.alias("_best")).select(
+        *events.columns, *[F.col(f"_best.{v}") for v in values]
+    )
+
+
 def interval_join(windows: DataFrame, readings: DataFrame, start_offset_s: int = -1800, end_offset_s: int = 7200,
                   keys: list[str] | None = None, anchor: str = "anchor_ts", window_key: str = "meal_ts",
                   bucket_s: int = 9000) -> DataFrame:

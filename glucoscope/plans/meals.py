@@ -195,6 +195,23 @@ def meal_response_peaks(eligible: DataFrame, thinned: DataFrame, length: int = S
     )
 
 
+def meal_response_curves(series: DataFrame, switches: DataFrame) -> DataFrame:
+    """Mean and population deviation of the glucose at each position of the meal series.
+
+    Curves are separate for each label and for meals up to the subject's switch to automatic
+    mode (``before``), later ones (``after``) and those of subjects without one (``no switch``).
+    """
+    phase = (
+        F.when(F.col("switch_ts").isNull(), "no switch").when(F.col("meal_ts") <= F.col("switch_ts"), "before").otherwise("after")
+    )
+    points = series.join(switches, "subject_id", "left").select(
+        phase.alias("phase"), "label", F.posexplode("series").alias("position", "glucose")
+    )
+    return points.groupBy("phase", "label", "position").agg(
+        F.count(F.lit(1)).alias("n_meals"), F.avg("glucose").alias("mean_glucose"), F.stddev_pop("glucose").alias("sd_glucose")
+    )
+
+
 def series_features(windows: DataFrame, iqr: str = "entropy", peaks: str = "index", n: int = SERIES_LENGTH) -> DataFrame:
     """The 17 features in order: velocity, acceleration, entropy, iqr, six FFT peaks, three band powers.
 
