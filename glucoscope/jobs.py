@@ -37,12 +37,12 @@ def _pump_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cgm_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load sensor exports into the readings table: one row per subject and instant.
 
-    Rows that fail validation are written to a quarantine table beside it; the
+    Rows whose date or time does not parse are written to a quarantine table beside it; the
     readings table is written partitioned by subject bucket and read back.
     """
     work = work_dir(spark, "cgm_ingest")
     rows = read_table(spark, tables_dir, "cgm_rows")
-    ingest.cgm_quarantine(rows, read_table(spark, tables_dir, "uploads")).write.parquet(f"{work}/quarantine")
+    ingest.unparsed_rows(rows).write.parquet(f"{work}/quarantine")
     bucketed.write_bucketed(ingest.ingest_cgm(rows), f"{work}/readings")
     return bucketed.read_readings(spark, f"{work}/readings")
 
@@ -50,12 +50,12 @@ def cgm_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pump_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load pump exports into the pump-entry table, each entry once even when exports overlap.
 
-    Rows that fail validation are written to a quarantine table beside it; the
+    Rows whose date or time does not parse are written to a quarantine table beside it; the
     entry table is written partitioned by subject bucket and read back.
     """
     work = work_dir(spark, "pump_ingest")
     rows = read_table(spark, tables_dir, "pump_rows")
-    ingest.pump_quarantine(rows, read_table(spark, tables_dir, "uploads")).write.parquet(f"{work}/quarantine")
+    ingest.unparsed_rows(rows).write.parquet(f"{work}/quarantine")
     bucketed.write_bucketed(ingest.ingest_pump(rows), f"{work}/pump")
     return bucketed.read_pump_entries(spark, f"{work}/pump")
 
@@ -189,18 +189,29 @@ def insulin_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- meals
 
 
-def _meal_tables(spark: SparkSession, tables_dir: str, min_events: int = meals.MIN_MEALS) -> dict[str, DataFrame]:
-    return meals.meal_pipeline(_pump_entries(spark, tables_dir), _readings(spark, tables_dir), min_events)
+def _glucose_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with a value, written once: anchors and windows both need them, and parsing exports is slow."""
+    path = work_dir(spark, "glucose_values")
+    _readings(spark, tables_dir).where("glucose is not null").select("subject_id", "ts", "glucose").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _isolated_meals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return meals.isolated_meals(meal_intakes(spark, tables_dir))
+
+
+def _meal_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return meals.meal_pipeline(_pump_entries(spark, tables_dir), _glucose_values(spark, tables_dir))
 
 
 def meal_intakes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pump entries that record a carbohydrate intake."""
-    return _meal_tables(spark, tables_dir)["intakes"]
+    return meals.meal_intakes(_pump_entries(spark, tables_dir))
 
 
 def isolated_meals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intakes with no further intake by the subject within two hours."""
-    return _meal_tables(spark, tables_dir)["meals"]
+    return _isolated_meals(spark, tables_dir)
 
 
 def meal_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,12 +221,12 @@ def meal_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def meal_carb_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smallest and largest isolated-meal carbohydrates per subject."""
-    return meals.meal_carb_range(_meal_tables(spark, tables_dir)["meals"])
+    return meals.meal_carb_range(_isolated_meals(spark, tables_dir))
 
 
 def subject_meal_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subjects with enough isolated meals for windows to be built."""
-    return meals.subject_meal_eligibility(_meal_tables(spark, tables_dir)["meals"])
+    return meals.subject_meal_eligibility(_isolated_meals(spark, tables_dir))
 
 
 def meal_window_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,7 +251,7 @@ def complete_meal_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bolus_to_meal_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per isolated meal, the nearest insulin bolus within an hour either side and its lag."""
-    return meals.bolus_to_meal_lag(_meal_tables(spark, tables_dir)["meals"], _pump_entries(spark, tables_dir))
+    return meals.bolus_to_meal_lag(_isolated_meals(spark, tables_dir), _pump_entries(spark, tables_dir))
 
 
 def meal_response_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,8 +351,9 @@ def carb_label_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unlogged_meals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every window of readings without a logged intake, scored by its likeness to a meal response."""
     configure(spark)
-    quiet = prediction.quiet_windows(_readings(spark, tables_dir), meals.meal_intakes(_pump_entries(spark, tables_dir)))
-    return prediction.unlogged_meals(_features(spark, tables_dir), quiet)
+    values = _glucose_values(spark, tables_dir)
+    tables = meals.meal_pipeline(_pump_entries(spark, tables_dir), values)
+    return prediction.unlogged_meals(meals.series_features(tables["series"]), prediction.quiet_windows(values, tables["intakes"]))
 
 
 # ---------------------------------------------------------------- scaling and clustering

@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 from glucoscope.functions.timeparse import epoch_seconds
 
 
-def next_time(df: DataFrame, keys: list[str], ts: str = "ts", tiebreak: list[str] | None = None) -> DataFrame:
-    """Add ``next_ts``: the ``ts`` of the following row of the same keys in ``(ts, *tiebreak)`` order.
+def next_time(df: DataFrame, keys: list[str], ts: str = "ts") -> DataFrame:
+    """Add ``next_ts``: the ``ts`` of the following row of the same keys; no two rows share keys and ``ts``.
 
     NULL for the last row.  Computed per (keys, day) with ``lead``; the last row of a
     day takes the first time of the next non-empty day from a per-day summary.
     """
-    order = [F.col(ts), *[F.col(c) for c in (tiebreak or [])]]
     bucketed = df.withColumn("_day", F.to_date(ts))
-    in_day = bucketed.withColumn("_next_in_day", F.lead(ts).over(Window.partitionBy(*keys, "_day").orderBy(*order)))
+    in_day = bucketed.withColumn("_next_in_day", F.lead(ts).over(Window.partitionBy(*keys, "_day").orderBy(ts)))
     days = bucketed.groupBy(*keys, "_day").agg(F.min(ts).alias("_first"))
     days = days.withColumn("_next_day_first", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_day")))
     joined = in_day.join(days.select(*keys, "_day", "_next_day_first"), [*keys, "_day"], "left")
@@ -42,7 +41,8 @@ def isolated_events(events: DataFrame, min_gap_s: int = 7200, keys: list[str] |
     same second only the one ordered last (the largest value) can pass.
     """
     keys = keys or ["subject_id"]
-    with_next = next_time(events, keys, ts, [value])
+    # Only the largest of a second can pass, so a day holds no more events than seconds.
+    with_next = next_time(events.groupBy(*keys, ts).agg(F.max(value).alias(value)), keys, ts)
     gap_ok = F.col("next_ts").isNull() | (F.col("next_ts") >= F.col(ts) + F.make_dt_interval(secs=F.lit(min_gap_s)))
     return with_next.where(gap_ok).drop("next_ts")
 

@@ -99,6 +99,12 @@ def ingest_pump(pump_rows: DataFrame) -> DataFrame:
     return _with_time(entries)
 
 
+def unparsed_rows(rows: DataFrame) -> DataFrame:
+    """Export rows as they came whose date or time does not parse, with the ``reason``; ingest leaves them out."""
+    reason = F.when(date_is_valid("date_text"), "bad_time").otherwise("bad_date")
+    return rows.where(parse_local_ts("date_text", "time_text").isNull()).withColumn("reason", reason)
+
+
 def _upload_status(rows: DataFrame, uploads: DataFrame) -> DataFrame:
     """For each distinct ``(upload_id, subject_id)`` among the rows, the upload-level failure, if any.
 

@@ -39,3 +39,10 @@ def test_ingest_skips_rows_that_do_not_parse(spark):
     rows = spark.createDataFrame(ROWS, CGM_ROWS)
     got = sorted((r["subject_id"], r["ts"].strftime("%H:%M")) for r in ingest.ingest_cgm(rows).collect())
     assert got == [(10, "06:05"), (10, "06:20"), (10, "06:30"), (10, "06:35"), (11, "06:25")]
+
+
+def test_rows_left_out_of_ingest_keep_their_columns(spark):
+    rows = spark.createDataFrame(ROWS, CGM_ROWS)
+    found = ingest.unparsed_rows(rows)
+    assert found.columns == [*rows.columns, "reason"]
+    assert sorted((r["row_index"], r["reason"]) for r in found.collect()) == [(1, "bad_date"), (2, "bad_time"), (3, "bad_date")]
