@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from glucoscope.llm import context_tree, language, pages, quality
@@ -66,6 +67,30 @@ def test_scores_and_word_frequencies(spark):
     assert context_tree.score_documents(docs.where("doc_id < 0"), docs.where("doc_id < 0")).count() == 0
 
 
+def test_scores_use_every_context(spark, monkeypatch):
+    texts = [prose(k, 40) for k in range(30)]
+    docs = documents(spark, texts)
+    raw = [t.encode() for t in texts]
+    strings = context_tree.byte_strings(raw[10:])[0]
+    tree = context_tree.ContextTree.build({d: context_tree.counted(strings & (1 << 8 * d + 8) - 1, np.ones_like(strings)) for d in range(context_tree.DEPTH + 1)})
+    expected = tree.score(raw)
+    monkeypatch.setattr(context_tree, "HEAD_STRINGS", 50)
+    rows = context_tree.score_documents(docs, docs.where("doc_id >= 10")).collect()
+    assert len(rows) == len(texts)
+    assert all(math.isclose(r.score, expected[r.doc_id], rel_tol=1e-5) for r in rows)
+
+
+def test_blocks_hold_whole_subtrees():
+    strings = np.unique(context_tree.byte_strings([prose(1, 300).encode()])[0])
+    strings = strings[np.argsort(strings >> 8 & 0xFFFFFF, kind="stable")]
+    ones = np.ones_like(strings)
+    batches = [pa.RecordBatch.from_arrays([pa.array(c[a : a + 40]) for c in (strings, ones, ones)], ["string", "n", "times"]) for a in range(0, len(strings), 40)]
+    blocks = [string for string, *_ in context_tree._subtrees(iter(batches), 100)]
+    assert len(blocks) > 5 and (np.concatenate(blocks) == strings).all()
+    contexts = [set((b >> 8 & 0xFFFFFF).tolist()) for b in blocks]
+    assert sum(map(len, contexts)) == len(set().union(*contexts))
+
+
 def test_main_text_of_pages(spark):
     layouts = Layouts()
     model = pages.train([layouts.page() for _ in range(400)])
