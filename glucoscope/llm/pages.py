@@ -28,11 +28,18 @@ from glucoscope.llm.texts import as_strings, slices
 
 TRAINING_PAGES = 600
 #: Elements whose content a reader never sees as text.
-UNSEEN = {"script", "style", "head", "title", "template", "noscript", "svg", "iframe", "object", "select", "textarea", "button", "canvas", "math"}
+UNSEEN = {"script", "style", "head", "title", "template", "noscript", "svg", "iframe", "object", "select", "textarea", "button", "canvas", "annotation", "annotation-xml"}
+#: Elements that leave an open head open.
+IN_HEAD = {"html", "head", "title", "base", "link", "meta", "style", "script", "noscript", "template"}
 #: Elements without content.
 EMPTY = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr", "param"}
+#: Formulas are read with the text around them.
+MATH = set(
+    "math mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom menclose msub msup msubsup munder mover munderover"
+    " mmultiscripts mprescripts none mtable mtr mtd maction semantics annotation annotation-xml".split()
+)
 #: Elements that stand in a line of text; all others begin a block.
-INLINE = set(
+INLINE = MATH | set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp small span strike strong sub sup time tt u var".split()
 )
 #: What an opening element ends, up to the given enclosing ones.
@@ -112,6 +119,8 @@ class Tree(HTMLParser):
         return 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.pop(len(self.open) - 1)
         if tag in EMPTY:
             self.run.append(" ")
             if tag == "hr":
@@ -119,6 +128,7 @@ class Tree(HTMLParser):
             return
         if tag in INLINE:
             self.in_link += tag == "a"
+            self.unseen += tag in UNSEEN
             self.open.append((tag, self.open[-1][1]))
             return
         if tag == "body" and (k := self.last({"head"})):
@@ -143,12 +153,17 @@ class Tree(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        # The slash ends drawings and formulas only; HTML ignores it elsewhere.
+        if tag == "svg" or tag in MATH:
+            self.pop(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in EMPTY and (k := self.last({tag}, frozenset() if tag not in INLINE else {"table"})):
             self.pop(k)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.pop(len(self.open) - 1)
         if not self.unseen:
             self.run.append(data)
             if self.in_link:

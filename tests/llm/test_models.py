@@ -104,3 +104,14 @@ def test_main_text_of_pages(spark):
     rows = {r.page_id: r for r in pages.with_main_text(table, model).collect()}
     assert rows[1].text == "A title & more\nFirst words, unclosed.\nSecond paragraph of the text, a longer one."
     assert rows[1].n_chars == len(rows[1].text) and rows[2].text == rows[3].text == "" and len(rows) == 4
+
+
+def test_optional_tags_and_formulas_keep_their_text():
+    def blocks(html):
+        return [t for t in pages.Tree(html).text if t is not None]
+
+    assert blocks("<html><head><title>x</title><meta charset=utf-8><p>First.<p>Second.") == ["First.", "Second."]
+    assert blocks("<head><title>x</title>\n<template><p>no</p></template>Plain <b>text</b>") == ["Plain text"]
+    assert blocks("<article><svg/>One.<p>Two.</p><math/>Three.</article>") == ["One.", "Two.", "Three."]
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mspace/><mn>2</mn></mrow><annotation>a = 2</annotation></semantics></math>"
+    assert blocks(f"<p>Let {formula} hold.</p>") == ["Let a=2 hold."]
