@@ -116,7 +116,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, key: str
     def norm(c: str) -> Column:
         return F.aggregate(c, F.lit(0.0), lambda a, x: a + x.cast("double") * x)
 
-    everything = prepared(vectors).withColumn("norm", norm("parts")).repartitionByRange(F.desc("norm")).sortWithinPartitions(F.desc("norm"))
+    # The id spreads copies of a vector, which have one norm, over several partitions.
+    everything = prepared(vectors).withColumn("norm", norm("parts")).repartitionByRange(F.desc("norm"), "id").sortWithinPartitions(F.desc("norm"))
     index = stored(everything, "norm-sorted")
     asked = stored(prepared(queries), "queries")
     width = max(1, index.agg(F.max(F.size("parts"))).first()[0] or 1)

@@ -6,9 +6,12 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from glucoscope.llm import inner_products
 from glucoscope.llm.contamination import Pattern, drop_leaked, find_leaks
 from glucoscope.llm.inner_products import top_inner_products
+from glucoscope.llm.store import stored
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 
 
@@ -39,6 +42,23 @@ def test_leaks(spark):
     assert drop_leaked(docs, benchmark.where("item_id < 0")).count() == docs.count()
 
 
+def test_copies_of_a_vector_are_spread(spark, monkeypatch):
+    sizes = {}
+
+    def counted(df, name):
+        sizes[name] = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+        return stored(df, name)
+
+    monkeypatch.setattr(inner_products, "stored", counted)
+    vectors = spark.createDataFrame([(k, [1.0, 2.0] if k % 2 else [float(k), 1.0]) for k in range(800)], "vec_id long, embedding array<float>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        top_inner_products(vectors, vectors.where("vec_id = 0"), 3)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes["norm-sorted"]) == 800 and max(sizes["norm-sorted"]) < 200
+
+
 def test_top_inner_products(spark):
     r = np.random.default_rng(4)
     vectors = [list(map(float, x * s)) for x, s in zip(r.normal(size=(300, 24)), r.uniform(0.1, 3, 300))]
