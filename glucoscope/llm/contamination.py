@@ -13,6 +13,7 @@ partition; there is no shuffle of texts.
 from __future__ import annotations
 
 import re
+import warnings
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -118,22 +119,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
     """``doc_id``, ``item_id`` and ``distance`` for every document that holds an item.
 
     Items with fewer than ``least_chars`` letters, digits and spaces between them, empty and
-    null ones among them, are too common to prove a leak and match nothing.  Equal items are
-    all reported, and documents with equal keys each give their own rows.
+    null ones among them, are too common to prove a leak and match nothing; a warning tells
+    how many there are.  Equal items are all reported, and documents with equal keys each
+    give their own rows.
     """
-    items = stored(benchmark.select("item_id", "text").where("text is not null"), "benchmark")
+    items = stored(benchmark.select("item_id", "text"), "benchmark")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(chars // BLOCK_CHARS) + 1
     out = StructType([StructField(n, LongType()) for n in ("doc_id", "item_id", "distance")])
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = None
+    found, short = None, 0
     for b in range(blocks):
         block: dict[str, list[int]] = defaultdict(list)
         for r in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == b).toLocalIterator():
-            if len(text := plain(r["text"])) >= least_chars:
+            if len(text := plain(r["text"] or "")) >= least_chars:
                 block[text].append(r["item_id"])
+            else:
+                short += 1
         hits = texts.mapInArrow(_search(dict(block), error_rate), out)
         found = hits if found is None else found.unionByName(hits)
+    if short:
+        warnings.warn(f"{short} benchmark items have fewer than {least_chars} characters and are not searched", stacklevel=2)
     return found
 
 

@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from glucoscope.llm import inner_products
@@ -42,6 +43,12 @@ def test_leaks(spark):
     assert drop_leaked(docs, benchmark.where("item_id < 0")).count() == docs.count()
 
 
+def test_unsearched_items_are_counted(spark):
+    benchmark = spark.createDataFrame([(0, prose(1, 30)), (1, "the end"), (2, None), (3, "?!")], "item_id long, text string")
+    with pytest.warns(UserWarning, match="^3 benchmark items"):
+        find_leaks(documents(spark, ["x"]), benchmark)
+
+
 def test_copies_of_a_vector_are_spread(spark, monkeypatch):
     sizes = {}
 
