@@ -1,4 +1,4 @@
-"""Passages that repeat an earlier one, found with distributed suffix arrays.
+"""Passages that repeat an earlier one, found by hashes and by suffix arrays of similar passages.
 
 A byte is removed if it lies in a string of ``length`` bytes that also starts earlier: in a
 document with a smaller key, or further ahead in the same one.  Every byte string of that
