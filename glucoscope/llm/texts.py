@@ -40,6 +40,16 @@ def as_strings(column: pa.Array) -> list[str]:
     return [t or "" for t in column.to_pylist()]
 
 
+def pieces(text: bytes, end: bytes, limit: int = 1 << 20) -> Iterator[bytes]:
+    """The text in pieces of ``limit`` bytes or more, each cut just before an ``end``."""
+    start = 0
+    while start < len(text):
+        stop = text.find(end, start + limit)
+        stop = len(text) if stop < 0 else stop
+        yield text[start:stop]
+        start = stop
+
+
 def batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
     """A record batch of the schema from lists or arrays."""
     return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in schema], schema=schema)
