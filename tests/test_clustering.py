@@ -159,6 +159,28 @@ def test_kmeans_two_by_two_example(spark):
     assert cost == pytest.approx(4.0)
 
 
+def test_kmeans_does_not_depend_on_partitions(spark):
+    # Made-up points without clear groups, where a different order of additions would show.
+    noise = [(F.pmod(F.xxhash64("id", F.lit(c)), F.lit(100_003)) / 1e4).alias(f"x{c}") for c in range(5)]
+    points = spark.range(150_000).select(*noise)
+    columns = points.columns
+    first = K.fit_kmeans(points.repartition(7), columns, restarts=6, max_iter=15)
+    assert K.fit_kmeans(points.repartition(16, "x1"), columns, restarts=6, max_iter=15) == first
+    assigned = K.assign_nearest(points, columns, first[0]).agg(F.sum("sq_dist")).first()[0]
+    assert assigned <= first[1] * (1 + 1e-6) and assigned == pytest.approx(first[1], rel=0.01)
+
+
+def test_kmeans_finds_seven_groups_and_survives_few_rows(spark):
+    # Seven made-up groups, one of them with nearly all rows.
+    rows = [(float(g % 3) * 50 + i % 5, float(g // 3) * 50 + i % 7) for g in range(7) for i in range(3000 if g == 0 else 35)]
+    fitted, cost = K.fit_kmeans(spark.createDataFrame(rows, "a DOUBLE, b DOUBLE"), ["a", "b"], restarts=5)
+    assert sorted((round(a / 50), round(b / 50)) for a, b in fitted) == sorted((g % 3, g // 3) for g in range(7))
+    same = spark.createDataFrame([(1.0, 2.0)] * 5 + [(None, float("nan"))], "a DOUBLE, b DOUBLE")
+    fitted, cost = K.fit_kmeans(same, ["a", "b"], k=3, restarts=2)
+    assert {tuple(c) for c in fitted} == {(1.0, 2.0), (0.0, 0.0)} and cost == 0
+    assert K.fit_kmeans(same.limit(0), ["a", "b"]) == ([], 0.0)
+
+
 def test_kmeans_fit_laws(spark, sf001):
     fit = jobs.kmeans_fit(spark, sf001).collect()
     scaled = jobs.standardize_features(spark, sf001)
