@@ -121,6 +121,23 @@ def test_dbscan_with_a_third_of_rows_at_one_position(spark):
     assert want[1000][1] == "core" and want[5000] == (-1, "noise", 2)
 
 
+def test_dbscan_compares_few_pairs_of_spread_points(spark, monkeypatch):
+    import numpy as np
+    import pandas as pd
+
+    # Made-up points around 30 centres in eight dimensions.
+    r = np.random.default_rng(2)
+    x = r.normal(size=(30, 8))[r.integers(0, 30, 3000)] * 4 + r.normal(size=(3000, 8)) * 0.3
+    position = [f"p{i}" for i in range(8)]
+    points = pd.DataFrame(x, columns=position).assign(_id=range(3000), _w=1)
+    blocks = D._Blocks(spark.createDataFrame(points), position, 0.9, 500)
+    compared = found = 0
+    for i, j, close in blocks.close(points, points):
+        compared, found = compared + close.size, found + close.sum()
+    assert found == sum((((x - p) ** 2).sum(axis=1) <= 0.81).sum() for p in x)
+    assert compared < 0.2 * 3000**2
+
+
 def test_dbscan_scores_on_line_example(spark):
     out = D.dbscan(_line_points(spark), ["id"], ["x"], eps=1.0, min_samples=4)
     sse = E.cluster_sse(out, ["x"]).first()["sse"]
