@@ -571,23 +571,22 @@ def _no_entries(spark: SparkSession) -> DataFrame:
     return ingest.ingest_pump(spark.createDataFrame([], PUMP_ROWS))
 
 
-def _derived_stream(spark: SparkSession, tables_dir: str, name: str, derive, columns: list[str]) -> DataFrame:
+def _followed(spark: SparkSession, tables_dir: str, name: str, stream, derive, schema, columns: list[str]) -> DataFrame:
+    """The result table of a stream over both export tables, once all rows have arrived."""
     work = work_dir(spark, name)
-    streams.derived_stream(
-        spark, _stream_source(tables_dir, "cgm_rows"), _stream_source(tables_dir, "pump_rows"), work,
-        f"{work}/checkpoint", derive,
+    stream(
+        spark, _stream_source(tables_dir, "cgm_rows"), _stream_source(tables_dir, "pump_rows"), work, f"{work}/checkpoint", derive
     ).awaitTermination()
-    schema = derive(_no_readings(spark), _no_entries(spark)).schema
     return bucketed.read_published(spark, f"{work}/result", schema).select(*columns)
 
 
-def _daily_bands(readings: DataFrame, entries: DataFrame) -> DataFrame:
-    return ranges.daily_band_pct(ranges.kept_day_counts(modes.readings_by_mode(readings, modes.mode_switch_times(entries))))
+def _no_counts(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    switches = modes.mode_switch_times(_no_entries(spark))
+    return ranges.kept_day_counts(modes.readings_by_mode(_no_readings(spark), switches)), switches
 
 
-def _range_report(readings: DataFrame, entries: DataFrame) -> DataFrame:
-    switches = modes.mode_switch_times(entries)
-    return ranges.range_report(ranges.kept_day_counts(modes.readings_by_mode(readings, switches)), switches)
+def _daily_bands(kept_counts: DataFrame, _switches: DataFrame) -> DataFrame:
+    return ranges.daily_band_pct(kept_counts)
 
 
 def _anchors(readings: DataFrame, entries: DataFrame) -> DataFrame:
@@ -597,16 +596,18 @@ def _anchors(readings: DataFrame, entries: DataFrame) -> DataFrame:
 def daily_band_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily per-band percentages kept up to date as sensor and pump rows stream in."""
     cols = ["subject_id", "mode", "day", "segment", "band", "hits", "pct"]
-    return _derived_stream(spark, tables_dir, "daily_band_stream", _daily_bands, cols)
+    return _followed(spark, tables_dir, "daily_band_stream", streams.day_stream, _daily_bands, _daily_bands(*_no_counts(spark)).schema, cols)
 
 
 def time_in_range_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two-row range report per subject kept up to date as exports stream in."""
     cols = ["subject_id", "mode", *ranges.cell_names()]
-    return _derived_stream(spark, tables_dir, "time_in_range_stream", _range_report, cols)
+    schema = ranges.range_report(*_no_counts(spark)).schema
+    return _followed(spark, tables_dir, "time_in_range_stream", streams.day_stream, ranges.range_report, schema, cols)
 
 
 def meal_anchor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Isolated meals anchored to the first later reading, kept up to date as both tables stream in."""
     cols = ["subject_id", "meal_ts", "anchor_ts", "carbs", "label"]
-    return _derived_stream(spark, tables_dir, "meal_anchor_stream", _anchors, cols)
+    schema = _anchors(_no_readings(spark), _no_entries(spark)).schema
+    return _followed(spark, tables_dir, "meal_anchor_stream", streams.derived_stream, _anchors, schema, cols)

@@ -148,6 +148,14 @@ def test_dbscan_scores_on_line_example(spark):
     assert s["conditional_entropy"] == pytest.approx(0.539417, abs=1e-6)
 
 
+def test_crosstab_from_several_blocks_of_labels(spark):
+    rows = [(k % 10, k % 3) for k in range(0, 60, 7)] + [(50, -1), (3, 5)]
+    df = spark.createDataFrame(rows, "label LONG, cluster INT")
+    found = {(r.label, r.cluster): r.n for r in E.cluster_crosstab(df, block=2).collect()}
+    kept = [r for r in rows if r[1] != -1]
+    assert found == {(a, b): kept.count((a, b)) for a in {a for a, _ in kept} for b in {b for _, b in kept}}
+
+
 def test_standardize_population_deviation_and_constant_column(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "x DOUBLE, c DOUBLE")
     out = standardize(df, ["x", "c"]).orderBy("x").collect()

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glucoscope import jobs
+from glucoscope.operators import ranges
 from glucoscope.sources import ingest
 from glucoscope.sources.tables import read_table
 from glucoscope.streaming import incremental, streams
@@ -72,9 +73,9 @@ def test_derived_stream_late_pump_rows_move_results(spark, sf001):
     ckpt = f"{work}/ckpt"
     _stage(cgm_src, cgm_in, ["part0", "part1"])
     _stage(pump_src, pump_in, ["part1"])
-    streams.derived_stream(spark, cgm_in, pump_in, work, ckpt, jobs._range_report).awaitTermination()
+    streams.day_stream(spark, cgm_in, pump_in, work, ckpt, ranges.range_report).awaitTermination()
     _stage(pump_src, pump_in, ["part0"])
-    streams.derived_stream(spark, cgm_in, pump_in, work, ckpt, jobs._range_report).awaitTermination()
+    streams.day_stream(spark, cgm_in, pump_in, work, ckpt, ranges.range_report).awaitTermination()
     cols = ["subject_id", "mode"] + [c for c in jobs.time_in_range_report(spark, sf001).columns if c not in ("subject_id", "mode")]
     report = jobs.time_in_range_report(spark, sf001).select(*cols)
     got = bucketed.read_published(spark, f"{work}/result", report.schema)
@@ -92,7 +93,7 @@ def test_incremental_merge_resumes_and_replays_idempotently(spark, odd):
     # Resume after the stop, then apply an already applied upload again.
     incremental.merge_cgm_exports(spark, rows, uploads, table, ledger, uploads_per_step=5)
     before = sorted(spark_rows(bucketed.read_readings(spark, table)))
-    incremental.apply_uploads(spark, rows, [first[0]], table, ingest.ingest_cgm)
+    incremental.apply_rows(rows.where(F.col("upload_id") == first[0]), table, bucketed.READINGS)
     after = sorted(spark_rows(bucketed.read_readings(spark, table)))
     assert before == after
     listed = rows.join(uploads.select("upload_id"), "upload_id", "left_semi")
@@ -126,3 +127,55 @@ def test_either_table_may_arrive_first_and_results_may_empty(spark):
     assert run() == [1, 2, 3]
     pump((2, "10:00:00")).coalesce(1).write.mode("append").parquet(pump_in)
     assert run() == [1, 3]
+
+
+def _readings_of(day: int, subject: int = 1, n: int = 240, upload: int = 1):
+    """Sensor rows made up for the test, every five minutes of one day of January 2024."""
+    return [(subject, upload, k, f"1/{day}/2024", f"{k // 12}:{k % 12 * 5:02}:00", 100.0 + day, None, None) for k in range(n)]
+
+
+def test_one_more_batch_recounts_only_its_days(spark):
+    work = tempfile.mkdtemp(prefix="days-")
+    cgm_in, pump_in = tempfile.mkdtemp(prefix="cgm-in-"), tempfile.mkdtemp(prefix="pump-in-")
+
+    def run():
+        """Days recounted by the batches that are new."""
+        before = {r[0] for r in bucketed.read_manifest(spark, f"{work}/days")[1]}
+        streams.day_stream(spark, cgm_in, pump_in, work, f"{work}/ckpt", ranges.range_report, buckets=4, files_per_batch=9).awaitTermination()
+        new = [f"{work}/days/version={r[0]}" for r in bucketed.read_manifest(spark, f"{work}/days")[1] if r[0] not in before]
+        return sorted((r.subject_id, r.day.day) for r in spark.read.parquet(*new).select("subject_id", "day").collect())
+
+    def marker(day: int):
+        row = (1, 7, day, f"1/{day}/2024", "12:00:00", "AUTO MODE ACTIVE PLGM OFF", None, None, None, None, None)
+        spark.createDataFrame([row], PUMP).coalesce(1).write.mode("append").parquet(pump_in)
+
+    marker(8)
+    spark.createDataFrame([r for d in range(1, 11) for r in _readings_of(d)] + _readings_of(3, subject=2), CGM).coalesce(1).write.mode("append").parquet(cgm_in)
+    assert run() == [*((1, d) for d in range(1, 11)), (2, 3)]
+    spark.createDataFrame(_readings_of(11, upload=2), CGM).coalesce(1).write.mode("append").parquet(cgm_in)
+    assert run() == [(1, 11)]
+    # An earlier marker moves the days between both switches to the other mode.
+    marker(5)
+    assert run() == [(1, d) for d in range(5, 9)]
+    counts = {r["mode"]: r for r in bucketed.read_published(spark, f"{work}/result", ranges.range_report(*jobs._no_counts(spark)).schema).collect()}
+    assert counts["Auto Mode"]["whole_day_in_range"] == counts["Manual Mode"]["whole_day_in_range"] == 240 * 100 / 288
+
+
+def test_folders_to_read_stay_few(spark):
+    table = f"{tempfile.mkdtemp(prefix='compact-')}/readings"
+    for day in range(1, 21):
+        rows = spark.createDataFrame(_readings_of(day, n=3) + _readings_of(1, n=2), CGM)
+        bucketed.append(ingest.ingest_cgm(rows), table, bucketed.READINGS.merge, buckets=2)
+    assert len(bucketed.read_manifest(spark, table)[1]) == 2 + 20 % 8
+    assert bucketed.read_readings(spark, table).count() == 60
+    assert len(bucketed.unlisted_folders(spark, table)) == 16
+
+
+def test_a_step_reads_only_files_of_its_uploads(spark, odd, monkeypatch):
+    work, seen = tempfile.mkdtemp(prefix="layout-"), []
+    apply = incremental.apply_rows
+    monkeypatch.setattr(incremental, "apply_rows", lambda rows, *rest: (seen.append((rows.select("upload_id").distinct().count(), set(rows.inputFiles()))), apply(rows, *rest)))
+    rows, uploads = read_table(spark, odd, "cgm_rows"), read_table(spark, odd, "uploads")
+    steps = incremental.merge_cgm_exports(spark, rows, uploads, f"{work}/readings", f"{work}/ledger", uploads_per_step=2)
+    assert steps == len(seen) > 1 and all(n <= 2 for n, _ in seen)
+    assert sum(len(files) for _, files in seen) == len(set().union(*(files for _, files in seen)))
