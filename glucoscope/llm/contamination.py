@@ -6,6 +6,9 @@ more than that budget, at least one piece survives any such set of edits untouch
 (pigeonhole), so an Aho-Corasick automaton of all pieces finds every place where an item
 can lie.  Myers' bit-parallel algorithm then computes the edit distance there.
 
+A short item leaves too little to tell edits from other words, so it must occur as it is, from
+the start of a word to the end of one.
+
 Items are taken in blocks of bounded size against all documents, each of which stays in its
 partition; there is no shuffle of texts.
 """
@@ -13,7 +16,6 @@ partition; there is no shuffle of texts.
 from __future__ import annotations
 
 import re
-import warnings
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from glucoscope.llm.store import stored, table
+from glucoscope.llm.store import in_blocks, stored_in_turn, table
 from glucoscope.llm.texts import as_strings, slices
 
 ERROR_RATE = 0.08
-LEAST_CHARS = 30
+#: Items with fewer letters, digits and spaces between them must match exactly.
+SHORT = 30
 BLOCK_CHARS = 2_000_000
 BETWEEN_WORDS = re.compile(r"[\W_]+")
 
@@ -40,13 +43,16 @@ class Pattern:
     """One item prepared for approximate search."""
 
     def __init__(self, text: str, error_rate: float):
-        self.text, self.budget = text, int(len(text) * error_rate)
+        self.text, self.budget, self.exact = text, int(len(text) * error_rate), len(text) < SHORT
         self.masks: dict[str, int] = defaultdict(int)
         for i, c in enumerate(text):
             self.masks[c] |= 1 << i
 
     def pieces(self) -> Iterator[tuple[int, str]]:
         """Start and text of ``budget + 1`` pieces of nearly equal length."""
+        if self.exact:
+            yield 0, f" {self.text} "  # whole words
+            return
         n, k = len(self.text), self.budget + 1
         for i in range(k):
             yield n * i // k, self.text[n * i // k : n * (i + 1) // k]
@@ -93,13 +99,17 @@ def _search(items: dict[str, list[int]], error_rate: float):
         ids = list(items.values())
         for part in slices(batches):
             rows = []
-            for doc_id, text in zip(part.column("doc_id").to_pylist(), map(plain, as_strings(part.column("text")))):
+            for doc_id, text in zip(part.column("doc_id").to_pylist(), as_strings(part.column("text"))):
+                text = f" {plain(text)} "
                 starts = defaultdict(set)
                 for end, where in finder.iter(text):
                     for k, offset in where:
                         starts[k].add(end - offset)
                 for k, found in starts.items():
                     p, best, until, begin = patterns[k], len(patterns[k].text), -1, 0
+                    if p.exact:
+                        rows += [(doc_id, i, 0) for i in ids[k]]
+                        continue
                     # Overlapping places are searched as one.
                     for s in [*sorted(found), None]:
                         a = None if s is None else max(0, s - p.budget)
@@ -115,32 +125,28 @@ def _search(items: dict[str, list[int]], error_rate: float):
     return run
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, least_chars: int = LEAST_CHARS) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """``doc_id``, ``item_id`` and ``distance`` for every document that holds an item.
 
-    Items with fewer than ``least_chars`` letters, digits and spaces between them, empty and
-    null ones among them, are too common to prove a leak and match nothing; a warning tells
-    how many there are.  Equal items are all reported, and documents with equal keys each
-    give their own rows.
+    Items without a letter or digit, empty and null ones among them, match nothing.  Different items with
+    equal texts are all reported, a repeated row of ``benchmark`` once; documents with equal
+    keys each give their own rows.
     """
-    items = stored(benchmark.select("item_id", "text"), "benchmark")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = int(chars // BLOCK_CHARS) + 1
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
+    size = items.agg(F.count("*"), F.sum(F.length("text"))).first()
+    rows = max(1, int(size[0] * BLOCK_CHARS / max(1, size[1] or 0)))
     out = StructType([StructField(n, LongType()) for n in ("doc_id", "item_id", "distance")])
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found, short = None, 0
-    for b in range(blocks):
-        block: dict[str, list[int]] = defaultdict(list)
-        for r in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == b).toLocalIterator():
-            if len(text := plain(r["text"] or "")) >= least_chars:
-                block[text].append(r["item_id"])
-            else:
-                short += 1
-        hits = texts.mapInArrow(_search(dict(block), error_rate), out)
-        found = hits if found is None else found.unionByName(hits)
-    if short:
-        warnings.warn(f"{short} benchmark items have fewer than {least_chars} characters and are not searched", stacklevel=2)
-    return found
+
+    def found(blocks: Iterator[pa.Table]) -> Iterator[DataFrame]:
+        for part in blocks:
+            block: dict[str, list[int]] = defaultdict(list)
+            for r in part.to_pylist():
+                if text := plain(r["text"] or ""):
+                    block[text].append(r["item_id"])
+            yield texts.mapInArrow(_search(dict(block), error_rate), out)
+
+    return stored_in_turn(found(in_blocks(items, rows, "benchmark")), "leaks")
 
 
 def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ Each page is handled in its own partition; the model has a few dozen weights.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -27,6 +28,8 @@ from glucoscope.llm.store import table
 from glucoscope.llm.texts import as_strings, slices
 
 TRAINING_PAGES = 600
+#: Blocks nested deeper than this count as siblings, as in browsers; their text stays.
+DEEPEST = 500
 #: Elements whose content a reader never sees as text.
 UNSEEN = {"script", "style", "head", "title", "template", "noscript", "svg", "iframe", "object", "select", "textarea", "button", "canvas", "annotation", "annotation-xml"}
 #: Elements that leave an open head open.
@@ -72,8 +75,10 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         # The root is the body, which every page has whether it says so or not.
         self.parent, self.set, self.mark, self.text, self.linked = [-1], [_element_features("body", "")], [0], [None], [0]
-        # Open elements: tag and node of the block around what follows.
+        self.depth = [0]
+        # Open elements: tag and node of the block around what follows; and the places of each tag among them.
         self.open: list[tuple[str, int]] = [("", 0)]
+        self.places: dict[str, list[int]] = defaultdict(list)
         self.unseen = 0
         self.run: list[str] = []
         self.in_link = 0
@@ -82,8 +87,21 @@ class Tree(HTMLParser):
         self.close()
         self.flush()
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment without an end goes on to the end of the page."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """``<![...]>`` means nothing in a page, whatever it holds; like other declarations it ends at ``>``."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def add(self, features: tuple[int, ...], mark: int, text: str | None = None) -> int:
-        self.parent.append(self.open[-1][1])
+        parent = self.open[-1][1]
+        if self.depth[parent] == DEEPEST:
+            parent = self.parent[parent]
+        self.parent.append(parent)
+        self.depth.append(self.depth[parent] + 1)
         self.set.append(features)
         self.mark.append(mark)
         self.text.append(text)
@@ -100,23 +118,24 @@ class Tree(HTMLParser):
                 self.add(self.set[block], self.mark[block], text)
             self.link_chars = 0
 
+    def push(self, tag: str, node: int) -> None:
+        self.places[tag].append(len(self.open))
+        self.open.append((tag, node))
+
     def pop(self, depth: int) -> None:
         """Close the open elements from ``depth`` on."""
         if any(tag not in INLINE for tag, _ in self.open[depth:]):
             self.flush()
         for tag, _ in self.open[depth:]:
+            self.places[tag].pop()
             self.unseen -= tag in UNSEEN
             self.in_link -= tag == "a"
         del self.open[depth:]
 
     def last(self, tags: set[str], until: set[str] = frozenset()) -> int:
         """Place of the innermost open element of ``tags`` inside ``until``, 0 if none."""
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] in tags:
-                return k
-            if self.open[k][0] in until:
-                break
-        return 0
+        found, bound = (max((self.places[t][-1] for t in group if self.places.get(t)), default=0) for group in (tags, until))
+        return found if found > bound else 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1][0] == "head" and tag not in IN_HEAD:
@@ -129,7 +148,7 @@ class Tree(HTMLParser):
         if tag in INLINE:
             self.in_link += tag == "a"
             self.unseen += tag in UNSEEN
-            self.open.append((tag, self.open[-1][1]))
+            self.push(tag, self.open[-1][1])
             return
         if tag == "body" and (k := self.last({"head"})):
             self.pop(k)
@@ -141,7 +160,7 @@ class Tree(HTMLParser):
         self.flush()
         if tag in UNSEEN:
             self.unseen += 1
-            self.open.append((tag, self.open[-1][1]))
+            self.push(tag, self.open[-1][1])
             return
         found = dict(attrs) if attrs else {}
         names = " ".join(str(found[n]) for n in ("class", "id", "role") if found.get(n)).lower()
@@ -149,7 +168,7 @@ class Tree(HTMLParser):
         if tag in ("html", "body"):
             self.set[0], self.mark[0] = _element_features("body", names), mark
             return
-        self.open.append((tag, self.add(_element_features(tag, names), mark)))
+        self.push(tag, self.add(_element_features(tag, names), mark))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -190,11 +209,7 @@ class Forest:
         page = np.repeat(np.arange(len(trees)), sizes)
         parent = np.fromiter((p for t in trees for p in t.parent), np.int64, sizes.sum())
         parent = np.where(parent < 0, -1, parent + start[page])
-        depth = np.zeros(len(parent), np.int64)
-        at = parent
-        while (up := at >= 0).any():
-            depth += up
-            at = np.where(up, parent[at], -1)
+        depth = np.fromiter((d for t in trees for d in t.depth), np.int64, sizes.sum())
         x = np.zeros((len(parent), N_FEATURES), np.float32)
         x[:, 0] = 1
         on = [s for t in trees for s in t.set]

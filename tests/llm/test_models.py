@@ -115,3 +115,36 @@ def test_optional_tags_and_formulas_keep_their_text():
     assert blocks("<article><svg/>One.<p>Two.</p><math/>Three.</article>") == ["One.", "Two.", "Three."]
     formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mspace/><mn>2</mn></mrow><annotation>a = 2</annotation></semantics></math>"
     assert blocks(f"<p>Let {formula} hold.</p>") == ["Let a=2 hold."]
+
+
+def test_odd_markup_is_no_text():
+    def blocks(html):
+        return [t for t in pages.Tree(html).text if t is not None]
+
+    assert blocks("<p>One <![foo[x]]>two<![]> three<![endif]> four</p>") == ["One two three four"]
+    assert blocks("<p>One.<!-- two <p>three") == ["One."]
+    assert blocks("<p>One.</p><![if") == ["One."]
+
+
+def test_deep_pages_keep_their_text():
+    model = pages.PageModel(np.eye(1, pages.N_FEATURES)[0], np.zeros((2, 2)))
+    for n in (3, 100_000):
+        assert model.extract(["<div>" * n + "Deep." + "</div>" * n + "<p>After."]) == ["Deep.\nAfter."]
+
+
+def test_beliefs_equal_sums_over_all_labellings():
+    r = np.random.default_rng(3)
+    f = pages.Forest.of(["<div class=nav><p>a<p>b, c</div><article><h1>d</h1>e.</article>", "<p>x"])
+    model = pages.PageModel(r.normal(size=pages.N_FEATURES), r.normal(size=(2, 2)))
+    child = np.flatnonzero(f.parent >= 0)
+    weight = np.zeros(len(f.parent))
+    for labels in np.ndindex(*[2] * len(f.parent)):
+        labels = np.array(labels)
+        weight += labels * math.exp(labels @ (f.features @ model.own) + model.pair[labels[f.parent[child]], labels[child]].sum())
+    total = sum(math.exp(np.array(v) @ (f.features @ model.own) + model.pair[np.array(v)[f.parent[child]], np.array(v)[child]].sum()) for v in np.ndindex(*[2] * len(f.parent)))
+    assert np.allclose(weight / total, model.beliefs(f)[0])
+
+
+def test_pages_from_an_empty_table(spark):
+    model = pages.PageModel(np.zeros(pages.N_FEATURES), np.zeros((2, 2)))
+    assert pages.with_main_text(spark.createDataFrame([], "page_id long, html string"), model).count() == 0

@@ -6,10 +6,9 @@ import math
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
-from glucoscope.llm import inner_products
+from glucoscope.llm import contamination, inner_products
 from glucoscope.llm.contamination import Pattern, drop_leaked, find_leaks
 from glucoscope.llm.inner_products import top_inner_products
 from glucoscope.llm.store import stored
@@ -37,16 +36,32 @@ def test_leaks(spark):
     items = [prose(k, 30) for k in range(3)]
     edited = items[1].replace(" ", "  ").upper()[:60] + "qq" + items[1][61:]
     docs = documents(spark, [f"{prose(50, 40)}\n{items[0]}. {prose(51, 9)}", edited, prose(52, 90), items[2][: len(items[2]) // 2], *ODD_TEXTS])
-    benchmark = spark.createDataFrame([*enumerate(items), (7, items[0]), (8, None), (9, ""), (10, "the end")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (7, items[0]), (8, None), (9, "")], "item_id long, text string")
     assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()) == [(0, 0), (0, 7), (1, 1)]
     assert drop_leaked(docs, benchmark).count() == docs.count() - 2
     assert drop_leaked(docs, benchmark.where("item_id < 0")).count() == docs.count()
 
 
-def test_unsearched_items_are_counted(spark):
-    benchmark = spark.createDataFrame([(0, prose(1, 30)), (1, "the end"), (2, None), (3, "?!")], "item_id long, text string")
-    with pytest.warns(UserWarning, match="^3 benchmark items"):
-        find_leaks(documents(spark, ["x"]), benchmark)
+def test_short_items_match_whole_words(spark):
+    docs = documents(spark, ["So: what is the capital of FRANCE?", "What is the capital of Frances", "what is the capitol of france", "x", "The end", "the ending", None])
+    items = [(0, "What is the capital of France"), (1, "the end"), (2, None), (3, "?!"), (4, "The end."), (4, "The end.")]
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(0, 0, 0), (4, 1, 0), (4, 4, 0)]
+
+
+def test_leaks_equal_those_of_all_pairs(spark, monkeypatch):
+    # Small blocks of items against texts of few letters, where near matches abound.
+    monkeypatch.setattr(contamination, "BLOCK_CHARS", 200)
+    items = [(k, prose(k, 12, "ab")[: 34 + k]) for k in range(12)]
+    texts = [prose(100 + k, 25, "ab") + " " + items[k % 12][1].replace("ab", "b", k % 5) for k in range(40)]
+    expected = []
+    for d, text in enumerate(texts):
+        for i, item in items:
+            item = contamination.plain(item)
+            best = plain_distance(item, f" {text} ")
+            expected += [(d, i, best)] if best <= int(len(item) * contamination.ERROR_RATE) else []
+    found = find_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == expected and len(expected) > 20
 
 
 def test_copies_of_a_vector_are_spread(spark, monkeypatch):
