@@ -7,8 +7,9 @@ skipped if the partial sum over the head plus the product of the two remaining l
 (Cauchy-Schwarz) stays below it; the rest of a partition can be skipped if the product of
 the full lengths does.  What is left is computed exactly, in integers.
 
-Queries go to the tasks in blocks of bounded size, each block against all vectors, and every
-task returns at most k rows for each query.
+Queries go to the tasks in blocks of bounded size, one after the other, each against all vectors.
+The longest vectors are searched first, so every task starts with a bound; it returns at most k
+rows for each query.
 """
 
 from __future__ import annotations
@@ -18,38 +19,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glucoscope.llm.store import stored, table
+from glucoscope.llm.store import in_blocks, stored, stored_in_turn, table
+from glucoscope.llm.vectors import integer_parts, matrix, squared_length
 
 HEAD = 16
 STEP = 1024
-QUERY_BLOCK = 20_000
+QUERY_BLOCK = 5_000
+FIRST = 2_000
 PAIR_SCHEMA = "query_id long, vec_id long, score long"
 
 
-def integer_parts(column: str, scale: int) -> Column:
-    """``floor(scale * x)`` of every component as a long; null if any component is null or not finite."""
-    fine = lambda x: x.isNotNull() & (F.abs(x.cast("double")) < F.lit(float("inf")))
-    parts = F.transform(column, lambda x: F.floor(F.lit(float(scale)) * x.cast("double")).cast("long"))
-    return F.when(F.forall(column, lambda x: F.coalesce(fine(x), F.lit(False))), parts)
-
-
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """Rows of a list column as doubles, short ones filled up with zeros."""
-    sizes = np.asarray(column.value_lengths())
-    out = np.zeros((len(column), width))
-    row = np.repeat(np.arange(len(column)), sizes)
-    out[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = column.flatten().to_numpy()
-    return out
-
-
 def _moments(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
         for part in batches:
-            x = _matrix(part.column("parts"), width)
+            x = matrix(part.column("parts"), width).astype(float)
             total += x.T @ x
         yield pa.RecordBatch.from_arrays([pa.array(range(width), pa.int32()), pa.array(list(total))], ["i", "row"])
 
@@ -64,16 +51,20 @@ class Best:
     queries: np.ndarray
     rotation: np.ndarray
     k: int
+    #: Scores that the ``k`` best of all tasks reach at least.
+    least: np.ndarray | None = None
 
     def __post_init__(self):
         self.turned = self.queries @ self.rotation
         self.length = np.linalg.norm(self.queries, axis=1)
         self.rest = np.linalg.norm(self.turned[:, HEAD:], axis=1)
-        self.least = np.full(len(self.ids), -np.inf)
+        self.least = np.full(len(self.ids), np.iinfo(np.int64).min) if self.least is None else self.least.copy()
         self.q, self.v, self.s = (np.zeros(0, np.int64) for _ in range(3))
 
     def see(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Take in vectors sorted by descending length."""
+        if not len(vectors):
+            return
         length = np.linalg.norm(vectors, axis=1)
         live = np.flatnonzero(self.length * length.max() * (1 + 1e-9) + 1 >= self.least)
         if not len(live):
@@ -88,8 +79,8 @@ class Best:
         other = self.ids[i] != ids[j]
         i, j = i[other], j[other]
         score = np.concatenate(
-            [np.zeros(0)] + [np.einsum("ij,ij->i", self.queries[i[a : a + 100_000]], vectors[j[a : a + 100_000]]) for a in range(0, len(i), 100_000)]
-        ).astype(np.int64)
+            [np.zeros(0, np.int64)] + [np.einsum("ij,ij->i", self.queries[i[a : a + 100_000]], vectors[j[a : a + 100_000]]) for a in range(0, len(i), 100_000)]
+        )
         good = score >= self.least[i]
         self.q, self.v, self.s = (np.concatenate(x) for x in ((self.q, i[good]), (self.v, ids[j[good]]), (self.s, score[good])))
         order = np.lexsort((self.v, -self.s, self.q))
@@ -108,18 +99,16 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, key: str
     Both tables have ``key`` and ``embedding``; a vector is never its own query's result.  Equal
     scores rank by smaller ``vec_id``, a query with fewer than ``k`` others gets them all.
     Rows with a null key, a null vector or a component that is null or not finite take no
-    part; shorter vectors count as filled up with zeros.
+    part; shorter vectors count as filled up with zeros.  Scores must stay below 2^63.  A repeated
+    vector takes a rank for each copy, a repeated query is asked once.
     """
     def prepared(df: DataFrame) -> DataFrame:
         return df.select(F.col(key).cast("long").alias("id"), integer_parts("embedding", scale).alias("parts")).where("id is not null and parts is not null")
 
-    def norm(c: str) -> Column:
-        return F.aggregate(c, F.lit(0.0), lambda a, x: a + x.cast("double") * x)
-
     # The id spreads copies of a vector, which have one norm, over several partitions.
-    everything = prepared(vectors).withColumn("norm", norm("parts")).repartitionByRange(F.desc("norm"), "id").sortWithinPartitions(F.desc("norm"))
+    everything = prepared(vectors).withColumn("norm", squared_length("parts")).repartitionByRange(F.desc("norm"), "id").sortWithinPartitions(F.desc("norm"))
     index = stored(everything, "norm-sorted")
-    asked = stored(prepared(queries), "queries")
+    asked = prepared(queries).groupBy("id").agg(F.min("parts").alias("parts"))
     width = max(1, index.agg(F.max(F.size("parts"))).first()[0] or 1)
     moments = np.zeros((width, width))
     sums = index.select("parts").mapInArrow(_moments(width), "i int, row array<double>").groupBy("i").agg(
@@ -130,25 +119,30 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, key: str
     # Eigenvectors of the second moments are the right singular vectors of the table.
     rotation = np.linalg.eigh(moments)[1][:, ::-1]
 
-    blocks = asked.count() // QUERY_BLOCK + 1
-    found = None
-    for b in range(blocks):
-        block = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == b).toArrow().combine_chunks()
-        ids, parts = block.column("id").to_numpy(), _matrix(block.column("parts").combine_chunks(), width)
-        shared = vectors.sparkSession.sparkContext.broadcast((ids, parts, rotation))
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            best = Best(*shared.value, k)
-            for part in batches:
-                own, x = part.column("id").to_numpy(), _matrix(part.column("parts"), width)
-                for a in range(0, len(own), STEP):
-                    best.see(own[a : a + STEP], x[a : a + STEP])
-            yield pa.RecordBatch.from_arrays([pa.array(best.ids[best.q]), pa.array(best.v), pa.array(best.s)], ["query_id", "vec_id", "score"])
-
-        part = index.select("id", "parts").mapInArrow(run, PAIR_SCHEMA)
-        found = part if found is None else found.unionByName(part)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    # The longest vectors score highest as a rule: their k-th scores are a bound for every task.
+    longest = index.orderBy(F.desc("norm")).limit(FIRST).toArrow()
+
+    def found(blocks: Iterator[pa.Table]) -> Iterator[DataFrame]:
+        for block in blocks:
+            ids, parts = block.column("id").to_numpy(), matrix(block.column("parts"), width)
+            best = Best(ids, parts, rotation, k)
+            best.see(longest.column("id").to_numpy(), matrix(longest.column("parts"), width))
+            shared = index.sparkSession.sparkContext.broadcast((ids, parts, rotation, k, best.least))
+
+            def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+                best = Best(*shared.value)
+                for part in batches:
+                    own, x = part.column("id").to_numpy(), matrix(part.column("parts"), width)
+                    for a in range(0, len(own), STEP):
+                        best.see(own[a : a + STEP], x[a : a + STEP])
+                yield pa.RecordBatch.from_arrays([pa.array(best.ids[best.q]), pa.array(best.v), pa.array(best.s)], ["query_id", "vec_id", "score"])
+
+            order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+            hits = index.select("id", "parts").mapInArrow(run, PAIR_SCHEMA)
+            yield hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+            shared.destroy()
+
+    return stored_in_turn(found(in_blocks(asked, QUERY_BLOCK, "queries")), "top-products")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str, k: int = 10, every: int = 100) -> DataFrame:

@@ -81,7 +81,7 @@ def test_copies_of_a_vector_are_spread(spark, monkeypatch):
     assert sum(sizes["norm-sorted"]) == 800 and max(sizes["norm-sorted"]) < 200
 
 
-def test_top_inner_products(spark):
+def test_top_inner_products(spark, monkeypatch):
     r = np.random.default_rng(4)
     vectors = [list(map(float, x * s)) for x, s in zip(r.normal(size=(300, 24)), r.uniform(0.1, 3, 300))]
     rows = [(k, v) for k, v in enumerate(vectors)] + [(300, vectors[0]), (301, vectors[0]), (302, None), (303, [math.nan] * 24), (304, [None] * 24), (305, [math.inf] * 24)]
@@ -94,5 +94,15 @@ def test_top_inner_products(spark):
         best = [k for k in np.lexsort((np.arange(302), -score)) if k != q][:10]
         expected += [(q, n, k, score[k]) for n, k in enumerate(best, 1)]
     assert sorted(map(tuple, found)) == expected
+    monkeypatch.setattr(inner_products, "QUERY_BLOCK", 3)
+    monkeypatch.setattr(inner_products, "FIRST", 5)
+    assert sorted(map(tuple, top_inner_products(table, table.where("vec_id % 50 = 0"), 10).collect())) == expected
     assert top_inner_products(table, table.where("vec_id < 0"), 10).count() == 0
     assert top_inner_products(table.where("vec_id < 3"), table.where("vec_id = 0"), 10).count() == 2
+
+
+def test_large_scores_are_exact(spark):
+    rows = [(0, [2.0**21, 1.0]), (1, [2.0**21, 3.0]), (2, [2.0**21, 2.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_inner_products(table, table.where("vec_id = 0"), 2).collect()
+    assert [(r.vec_id, r.score) for r in found] == [(1, 2**62 + 3 * 2**20), (2, 2**62 + 2 * 2**20)]
