@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from glucoscope.llm.store import stored, table
+from glucoscope.llm.store import stored, table, unused
 from glucoscope.llm.suffixes import suffix_order
 from glucoscope.llm.texts import as_bytes, slices
 
@@ -100,18 +100,47 @@ def stretches(data: np.ndarray, at: np.ndarray, length: int) -> dict[str, np.nda
     return {"row": row, "start": start - at[row], "windows": windows, "anchor": anchor[place].view(np.int64), "content": content.view(np.int64)}
 
 
-def _earliest_here(found: dict[str, np.ndarray], rank: np.ndarray) -> dict[str, np.ndarray]:
-    """Mark stretches that start earlier in the same batch as ``known``, consecutive ones as one row.
+class Earliest:
+    """Where each stretch starts first in the texts that a task has read so far."""
+
+    def __init__(self):
+        self.content = self.anchor = self.start = np.zeros(0, np.int64)
+        self.key = None
+
+    def before(self, content: np.ndarray, anchor: np.ndarray, key: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Which stretches start earlier in former texts; the others are remembered.  Each is given once."""
+        self.key = key[:0] if self.key is None else self.key
+        place = np.searchsorted(self.content, content)
+        known = np.zeros(len(content), bool)
+        near = np.flatnonzero(place < len(self.content))
+        known[near] = (self.content[place[near]] == content[near]) & (self.anchor[place[near]] == anchor[near])
+        hit = np.flatnonzero(known)
+        at = place[hit]
+        known[hit] = (self.key[at] < key[hit]) | (self.key[at] == key[hit]) & (self.start[at] < start[hit])
+        moved = ~known[hit]
+        self.key[at[moved]], self.start[at[moved]] = key[hit[moved]], start[hit[moved]]
+        new = np.setdiff1d(np.arange(len(content)), hit, assume_unique=True)
+        new = new[np.argsort(content[new], kind="stable")]
+        self.content, self.anchor, self.key, self.start = (
+            np.insert(old, place[new], v[new]) for old, v in ((self.content, content), (self.anchor, anchor), (self.key, key), (self.start, start))
+        )
+        return known
+
+
+def _earliest_here(found: dict[str, np.ndarray], keys: np.ndarray, earliest: Earliest) -> dict[str, np.ndarray]:
+    """Mark stretches that start earlier in the same or a former batch as ``known``, consecutive ones as one row.
 
-    They need not meet the rest of the table: each gets an anchor of its own, so that a
-    passage in very many documents doesn't gather in one task.
+    They need not meet the rest of the table: each gets an anchor of its own, so that of a
+    passage in very many documents only a few rows from each task come together.
     """
     row, start, windows, anchor, content = (found[n] for n in ("row", "start", "windows", "anchor", "content"))
-    when = rank[row] << 32 | start
+    when = np.unique(keys, return_inverse=True)[1][row] << 32 | start
     order = np.lexsort((when, content, anchor))
     new = np.concatenate([[True], (anchor[order[1:]] != anchor[order[:-1]]) | (content[order[1:]] != content[order[:-1]])])
     known = np.zeros(len(row), bool)
     known[order] = when[order] > when[order[new]][np.cumsum(new) - 1]
+    first = order[new]
+    known[first] = earliest.before(content[first], anchor[first], keys[row[first]], start[first])
     # Rows are in text order: a known stretch right after another one of its text joins it.
     joined = np.zeros(len(row), bool)
     joined[1:] = known[1:] & known[:-1] & (row[1:] == row[:-1]) & (start[1:] == start[:-1] + windows[:-1])
@@ -123,12 +152,19 @@ def _earliest_here(found: dict[str, np.ndarray], rank: np.ndarray) -> dict[str,
 
 def _hash_stretches(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest = Earliest()
         # Hashing takes about a hundred bytes of memory for each byte of text.
         for part in slices(batches, limit=HASHED_BYTES):
-            found = stretches(*as_bytes(part.column("text")), length)
-            if found:
-                _, rank = np.unique(part.column("doc_id").to_numpy(zero_copy_only=False), return_inverse=True)
-                found = _earliest_here(found, rank)
+            data, at = as_bytes(part.column("text"))
+            keys = part.column("doc_id").to_numpy(zero_copy_only=False)
+            # Only a text on its own can be longer; its pieces overlap so that no window is lost.
+            for begin in range(0, max(1, len(data)), HASHED_BYTES) if len(keys) == 1 else [0]:
+                piece = data[begin : begin + HASHED_BYTES + length - 1] if len(keys) == 1 else data
+                found = stretches(piece, np.array([0, len(piece)]) if len(keys) == 1 else at, length)
+                if not found:
+                    continue
+                found["start"] = found["start"] + begin
+                found = _earliest_here(found, keys, earliest)
                 key = part.column("doc_id").take(pa.array(found["row"]))
                 names = ["anchor", "content", "start", "windows", "known"]
                 types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()]
@@ -236,12 +272,12 @@ def _compare(length: int):
     return run
 
 
-def with_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``docs`` (with ``doc_id`` and ``text``) and the list ``repeats`` of windows that start earlier too.
+def with_repeats(docs: DataFrame, length: int = LENGTH, out: str = "repeats") -> DataFrame:
+    """``docs`` (with ``doc_id`` and ``text``) and the list ``out`` of windows that start earlier too.
 
     Each element has the first ``start`` and the number of consecutive ``windows``, each
     ``length`` bytes long; the list is null where nothing repeats.  Texts shorter than
-    ``length``, empty or null have none.
+    ``length``, empty or null have none.  A column already called ``out`` is replaced.
     """
     key = docs.schema["doc_id"]
     texts = docs.select("doc_id", "text")
@@ -275,9 +311,9 @@ def with_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     crowd = single.join(earliest, "content").where(F.struct("doc_id", "start") > F.col("first")).select("doc_id", "start", F.lit(1).alias("windows"))
     repeats = (
         found.where(F.col("kind") == EQUAL).select("doc_id", "start", "windows").unionByName(sorted_).unionByName(crowd)
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
+        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias(out))
     )
-    return docs.join(repeats, "doc_id", "left")
+    return docs.drop(out).join(repeats, "doc_id", "left")
 
 
 def _covered(repeats: pa.Array, at: np.ndarray, length: int) -> np.ndarray:
@@ -320,14 +356,15 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     A character stays unless all of its bytes repeat.  Null texts stay null, and a text that
     repeats entirely becomes empty.
     """
-    found = with_repeats(docs, length)
+    repeats = unused(docs, "repeats")
+    found = with_repeats(docs, length, repeats)
     kept = [StructField(f.name, f.dataType) for f in docs.schema]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             column = part.column("text")
             data, at = as_bytes(column)
-            gone = _covered(part.column("repeats"), at, length)
+            gone = _covered(part.column(repeats), at, length)
             # Whole characters: a byte goes only if its character's first and last bytes do.
             first = np.flatnonzero(data & 0xC0 != 0x80)
             if len(first):

@@ -63,6 +63,14 @@ def in_blocks(df: DataFrame, rows: int, name: str) -> Iterator[pa.Table]:
         yield dealt.where(F.col("_block") == b).select(*whole.columns).toArrow()
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """The name, with underscores in front if ``df`` already has such a column in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def fold(key: str, folds: int) -> Column:
     """CRC-32 of the key's decimal text modulo ``folds``; a null key counts as an empty text."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds

@@ -59,3 +59,20 @@ def test_cut_texts_stay_text(spark):
     rows = {r.doc_id: r.text for r in repeats.cut_repeats(docs).collect()}
     assert rows[0].startswith("日本語") and len(rows[1]) < 20 and rows[2] is None and rows[3] == ""
     assert repeats.cut_repeats(docs.where("doc_id < 0")).count() == 0
+
+
+def test_long_texts_and_several_batches_give_the_same(spark, monkeypatch):
+    # Texts longer than a piece, which are hashed in pieces, and many small batches in each task.
+    monkeypatch.setattr(repeats, "HASHED_BYTES", 700)
+    assert digests(spark) == plain(texts())
+
+
+def test_a_common_passage_sends_few_rows_from_each_task():
+    import pyarrow as pa
+
+    passage = prose(1, 60)
+    docs = pa.record_batch({"doc_id": list(range(400)), "text": [f"{prose(k + 9, 20)} {passage}" for k in range(400)]})
+    batches = [docs.slice(a, 20) for a in range(0, 400, 20)]
+    found = pa.Table.from_batches(repeats._hash_stretches(100)(iter(batches))).to_pandas()
+    assert found[~found.known].groupby(["anchor", "content"]).size().max() == 1
+    assert found.known.sum() >= 399
