@@ -60,12 +60,10 @@ def value_entropy(x: str | Column) -> Column:
     A zero value contributes 0.
     """
     arr = _col(x)
+    # With p = v / total, the sum of -p log2 p is log2(total) less the weighted mean of log2 v.
     total = _sum(arr)
-    return -F.aggregate(
-        arr,
-        F.lit(0.0),
-        lambda acc, v: acc + F.when(v == 0, F.lit(0.0)).otherwise((v / total) * F.log2(v / total)),
-    )
+    weighted = F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + F.when(v == 0, F.lit(0.0)).otherwise(v * F.log2(v)))
+    return F.when(total == 0, F.lit(0.0)).otherwise(F.log2(total) - weighted / total)
 
 
 def quartile_iqr(x: str | Column, n: int = SERIES_LENGTH) -> Column:
