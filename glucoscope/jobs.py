@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from glucoscope.functions import series as S
 from glucoscope.operators import dbscan as dbscan_op
-from glucoscope.operators import evaluation, insulin, modes, profiles, ranges, sensors, sequence, variability
-from glucoscope.plans import clustering, meals, prediction
+from glucoscope.operators import changes, days, effects, evaluation, insulin, modes, profiles, ranges, sensors, sequence, variability
+from glucoscope.plans import clustering, forecast, meals, prediction
 from glucoscope.session import configure, work_dir
-from glucoscope.sources import catalog, ingest, sinks
+from glucoscope.sources import catalog, ingest, release, sinks
 from glucoscope.sources.tables import CGM_ROWS, PUMP_ROWS, read_table, table_path
 from glucoscope.streaming import incremental, streams
 from glucoscope.streaming import tables as bucketed
@@ -186,6 +186,40 @@ def insulin_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insulin.insulin_daily_totals(_pump_entries(spark, tables_dir))
 
 
+def clinic_review_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each subject's latest two weeks against the two before, those who lost most time in range first."""
+    configure(spark)
+    shared = read_table(spark, tables_dir, "subjects").where("is_demo").select("subject_id")
+    return days.clinic_review_list(_readings(spark, tables_dir).join(shared, "subject_id", "left_anti"))
+
+
+def control_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each subject's glucose level shifted most lastingly, beside its mode switch."""
+    return days.control_shifts(_readings(spark, tables_dir), mode_switch_times(spark, tables_dir))
+
+
+def unusual_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every complete day with the subject's most similar other day and their distance."""
+    return days.unusual_days(_readings(spark, tables_dir))
+
+
+def correction_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far one unit of insulin lowers each subject's glucose when given without food."""
+    return effects.correction_factors(_readings(spark, tables_dir), _pump_entries(spark, tables_dir))
+
+
+def event_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Glucose change after each alarm and each word of users' notes, beside the usual change."""
+    configure(spark)
+    return effects.event_effects(_readings(spark, tables_dir), _pump_entries(spark, tables_dir))
+
+
+def glucose_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading with the glucose half an hour later, forecast by a model learnt from other subjects."""
+    configure(spark)
+    return forecast.glucose_forecast(_readings(spark, tables_dir), _pump_entries(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- meals
 
 
@@ -476,6 +510,27 @@ def export_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.export_latency(read_table(spark, tables_dir, "uploads"), read_table(spark, tables_dir, "cgm_rows"))
 
 
+def daily_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export, the days whose glucose counts it changed, with the counts before and after."""
+    return changes.daily_change_feed(
+        ingest.parsed_cgm_rows(read_table(spark, tables_dir, "cgm_rows")), read_table(spark, tables_dir, "uploads")
+    )
+
+
+def research_release(spark: SparkSession, tables_dir: str, secret: str = "release-1") -> DataFrame:
+    """Readings and pump entries under new identities and shifted dates, written as two tables; returns the readings.
+
+    Users' notes stay behind, and so does all that names a subject or an export.
+    """
+    path = work_dir(spark, "research_release")
+    readings = _readings(spark, tables_dir)
+    persons = release.released_persons(read_table(spark, tables_dir, "subjects"), readings, secret).checkpoint()
+    kept = [c for c in ingest.PUMP_VALUE_COLUMNS if c != "event_marker"]
+    sinks.write_keyed_table(release.released_rows(readings, persons, ["glucose"], ("birth_decade", "sex")), f"{path}/readings", ["person", "ts"])
+    sinks.write_keyed_table(release.released_rows(_pump_entries(spark, tables_dir), persons, kept), f"{path}/pump", ["person", "ts"])
+    return spark.read.parquet(f"{path}/readings")
+
+
 def readings_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each subject's readings numbered oldest to newest, with the gap to the previous one."""
     return sequence.readings_sequence(_readings(spark, tables_dir))

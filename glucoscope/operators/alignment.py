@@ -86,10 +86,11 @@ def asof_forward(events: DataFrame, readings: DataFrame, keys: list[str] | None
 
 
 def nearest_reading(events: DataFrame, readings: DataFrame, max_apart_s: int, values: list[str],
-                    keys: list[str] | None = None, ts: str = "ts") -> DataFrame:
+                    keys: list[str] | None = None, ts: str = "ts", keep_all: bool = False) -> DataFrame:
     """Events with the ``values`` of the reading nearest in time, at most ``max_apart_s`` before or after.
 
-    Of two readings equally near the earlier counts; events without one are left out.
+    Of two readings equally near the earlier counts; events without one are left out, or
+    have NULLs with ``keep_all``.
     Readings close to midnight also join the neighbouring day, so each (keys, day) is
     searched alone by one pass in each direction and no pairs are formed.
     """
@@ -107,8 +108,27 @@ def nearest_reading(events: DataFrame, readings: DataFrame, max_apart_s: int, va
     back = F.timestamp_diff("SECOND", F.col(f"_before.{ts}"), F.col(ts))
     ahead = F.timestamp_diff("SECOND", F.col(ts), F.col(f"_after.{ts}"))
     best = F.when(F.coalesce(back <= ahead, back.isNotNull()), F.col("_before")).otherwise(F.col("_after"))
-    return near.where(F.least(back, ahead) <= max_apart_s).select(*events.columns, best.alias("_best")).select(
-        *events.columns, *[F.col(f"_best.{v}") for v in values]
+    within = F.least(back, ahead) <= max_apart_s
+    found = near.withColumn("_best", F.when(within, best)) if keep_all else near.where(within).withColumn("_best", best)
+    return found.select(*events.columns, *[F.col(f"_best.{v}") for v in values])
+
+
+def latest_reading(events: DataFrame, readings: DataFrame, max_age_s: int, values: list[str],
+                   keys: list[str] | None = None, ts: str = "ts") -> DataFrame:
+    """Events with the ``values`` of the latest reading at or before them, at most ``max_age_s`` old; others are left out.
+
+    Readings late in a day also join the next one, so each (keys, day) is searched alone in one pass.
+    """
+    keys = keys or ["subject_id"]
+    days = F.sequence(F.to_date(ts), F.to_date(F.col(ts) + F.make_dt_interval(secs=F.lit(max_age_s))))
+    found = readings.select(*keys, ts, F.explode(days).alias("_day"), F.struct(F.col(ts), *values).alias("_reading"))
+    both = events.withColumns({"_day": F.to_date(ts), "_event": F.lit(True)}).unionByName(found, allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, "_day").orderBy(F.col(ts), F.col("_event").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    seen = both.withColumn("_latest", F.last("_reading", ignorenulls=True).over(so_far)).where("_event")
+    return seen.where(F.timestamp_diff("SECOND", F.col(f"_latest.{ts}"), F.col(ts)) <= max_age_s).select(
+        *events.columns, *[F.col(f"_latest.{v}") for v in values]
     )
 
 
