@@ -1,145 +1,2 @@
 -- Second-difference statistics per meal series.
-WITH cgm AS (
-  SELECT subject_id,
-         CASE WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-               AND regexp_full_match(time_text, '[0-9]{1,2}:[0-9]{2}:[0-9]{2}')
-              THEN try_strptime(date_text || ' ' || time_text, '%m/%d/%Y %H:%M:%S') END AS ts,
-         CASE WHEN isnan(sensor_glucose) THEN NULL ELSE sensor_glucose END AS glucose
-  FROM cgm_rows
-),
-readings AS (
-  SELECT subject_id, ts, max(glucose) AS glucose FROM cgm WHERE ts IS NOT NULL GROUP BY subject_id, ts
-),
-pump AS (
-  SELECT DISTINCT subject_id,
-         CASE WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-               AND regexp_full_match(time_text, '[0-9]{1,2}:[0-9]{2}:[0-9]{2}')
-              THEN try_strptime(date_text || ' ' || time_text, '%m/%d/%Y %H:%M:%S') END AS ts,
-         alarm,
-         CASE WHEN isnan(carb_input_g) THEN NULL ELSE carb_input_g END AS carb_input_g,
-         CASE WHEN isnan(bolus_delivered_u) THEN NULL ELSE bolus_delivered_u END AS bolus_delivered_u,
-         CASE WHEN isnan(basal_rate_u_h) THEN NULL ELSE basal_rate_u_h END AS basal_rate_u_h,
-         CASE WHEN isnan(bg_reading) THEN NULL ELSE bg_reading END AS bg_reading,
-         event_marker
-  FROM pump_rows
-),
-intakes AS (
-  SELECT subject_id, ts, carb_input_g AS carbs FROM pump
-  WHERE ts IS NOT NULL AND carb_input_g IS NOT NULL AND carb_input_g <> 0
-),
-ordered AS (
-  SELECT *, lead(ts) OVER (PARTITION BY subject_id ORDER BY ts, carbs) AS next_ts FROM intakes
-),
-meals AS (
-  SELECT subject_id, ts AS meal_ts, carbs FROM ordered
-  WHERE next_ts IS NULL OR next_ts >= ts + INTERVAL 2 HOUR
-),
-present AS (SELECT subject_id, ts FROM readings WHERE glucose IS NOT NULL),
-anchors AS (
-  SELECT m.subject_id, m.meal_ts, p.ts AS anchor_ts, m.carbs,
-         CAST(floor((m.carbs - min(m.carbs) OVER (PARTITION BY m.subject_id)) / 20) AS BIGINT) AS label
-  FROM meals m ASOF LEFT JOIN present p ON p.subject_id = m.subject_id AND p.ts >= m.meal_ts
-),
-eligible AS (
-  SELECT * FROM anchors
-  WHERE subject_id IN (SELECT subject_id FROM meals GROUP BY subject_id HAVING count(*) >= 30)
-),
-win AS (
-  SELECT e.subject_id, e.meal_ts, r.ts, r.glucose
-  FROM eligible e JOIN readings r
-    ON r.subject_id = e.subject_id AND r.glucose IS NOT NULL
-   AND r.ts >= e.anchor_ts - INTERVAL 30 MINUTE AND r.ts < e.anchor_ts + INTERVAL 2 HOUR
-),
-thin AS (
-  SELECT subject_id, meal_ts, ts, glucose FROM (
-    SELECT *, lead(ts) OVER (PARTITION BY subject_id, meal_ts ORDER BY ts) AS nx FROM win
-  ) WHERE nx IS NULL OR nx >= ts + INTERVAL 300 SECOND
-),
-completeness AS (
-  SELECT e.subject_id, e.meal_ts, count(t.ts)::BIGINT AS n_readings, count(t.ts) = 30 AS complete
-  FROM eligible e LEFT JOIN thin t ON t.subject_id = e.subject_id AND t.meal_ts = e.meal_ts
-  GROUP BY e.subject_id, e.meal_ts
-),
-series AS (
-  SELECT t.subject_id, t.meal_ts, e.label, list(t.glucose ORDER BY t.ts) AS series
-  FROM thin t JOIN eligible e ON e.subject_id = t.subject_id AND e.meal_ts = t.meal_ts
-  GROUP BY t.subject_id, t.meal_ts, e.label HAVING count(*) = 30
-),
-pts AS (
-  SELECT subject_id, meal_ts, label, unnest(series) AS x, unnest(range(30)) AS j FROM series
-),
-d1 AS (
-  SELECT subject_id, meal_ts, j, x - lag(x) OVER (PARTITION BY subject_id, meal_ts ORDER BY j) AS d FROM pts
-),
-d2 AS (
-  SELECT subject_id, meal_ts, d - lag(d) OVER (PARTITION BY subject_id, meal_ts ORDER BY j) AS a FROM d1
-),
-vel AS (
-  SELECT subject_id, meal_ts, min(d) AS velocity_min, max(d) AS velocity_max, avg(d) AS velocity_mean
-  FROM d1 WHERE d IS NOT NULL GROUP BY ALL
-),
-acc AS (
-  SELECT subject_id, meal_ts, min(a) AS acceleration_min, max(a) AS acceleration_max, avg(a) AS acceleration_mean
-  FROM d2 WHERE a IS NOT NULL GROUP BY ALL
-),
-tot AS (SELECT subject_id, meal_ts, sum(x) AS s FROM pts GROUP BY ALL),
-ent AS (
-  SELECT p.subject_id, p.meal_ts,
-         -sum(CASE WHEN p.x = 0 THEN 0 ELSE (p.x / t.s) * log2(p.x / t.s) END) AS entropy
-  FROM pts p JOIN tot t USING (subject_id, meal_ts) GROUP BY ALL
-),
-quart AS (
-  SELECT subject_id, meal_ts, quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS qiqr FROM pts GROUP BY ALL
-),
-half AS (
-  SELECT p.subject_id, p.meal_ts, k.k,
-         sqrt(pow(sum(p.x * cos(2 * pi() * p.j * k.k / 30)), 2) + pow(sum(p.x * sin(2 * pi() * p.j * k.k / 30)), 2)) AS mag
-  FROM pts p, (SELECT unnest(range(16)) AS k) k GROUP BY ALL
-),
-spec AS (
-  SELECT h.subject_id, h.meal_ts, b.bin, h.mag
-  FROM half h JOIN (SELECT unnest(range(30)) AS bin) b ON h.k = least(b.bin, 30 - b.bin)
-),
-ranked AS (
-  SELECT subject_id, meal_ts, bin, mag,
-         row_number() OVER (PARTITION BY subject_id, meal_ts ORDER BY round(mag, 6) DESC, bin DESC) AS rb,
-         row_number() OVER (PARTITION BY subject_id, meal_ts ORDER BY mag DESC) AS rm
-  FROM spec
-),
-peaks AS (
-  SELECT subject_id, meal_ts,
-         max(bin) FILTER (WHERE rb = 1)::INTEGER AS fft_max_1, max(bin) FILTER (WHERE rb = 2)::INTEGER AS fft_max_2,
-         max(bin) FILTER (WHERE rb = 3)::INTEGER AS fft_max_3, max(bin) FILTER (WHERE rb = 4)::INTEGER AS fft_max_4,
-         max(bin) FILTER (WHERE rb = 5)::INTEGER AS fft_max_5, max(bin) FILTER (WHERE rb = 6)::INTEGER AS fft_max_6,
-         max(mag) FILTER (WHERE rm = 1) AS mag_1, max(mag) FILTER (WHERE rm = 2) AS mag_2,
-         max(mag) FILTER (WHERE rm = 3) AS mag_3, max(mag) FILTER (WHERE rm = 4) AS mag_4,
-         max(mag) FILTER (WHERE rm = 5) AS mag_5, max(mag) FILTER (WHERE rm = 6) AS mag_6
-  FROM ranked GROUP BY ALL
-),
-power AS (
-  SELECT subject_id, meal_ts, k,
-         CASE WHEN k = 0 THEN 0.0 WHEN k = 15 THEN mag * mag / 30 ELSE 2 * mag * mag / 30 END AS p
-  FROM half
-),
-psd AS (
-  SELECT subject_id, meal_ts,
-         avg(p) FILTER (WHERE k BETWEEN 0 AND 4) AS psd1,
-         avg(p) FILTER (WHERE k BETWEEN 5 AND 9) AS psd2,
-         avg(p) FILTER (WHERE k BETWEEN 10 AND 15) AS psd3,
-         list(p ORDER BY k) AS power
-  FROM power GROUP BY ALL
-),
-spectrum AS (
-  SELECT subject_id, meal_ts, list(mag ORDER BY bin) AS magnitudes FROM spec GROUP BY ALL
-),
-features AS (
-  SELECT s.subject_id, s.meal_ts, s.label, v.velocity_min, v.velocity_max, v.velocity_mean,
-         a.acceleration_min, a.acceleration_max, a.acceleration_mean, e.entropy, q.qiqr,
-         p.fft_max_1, p.fft_max_2, p.fft_max_3, p.fft_max_4, p.fft_max_5, p.fft_max_6,
-         p.mag_1, p.mag_2, p.mag_3, p.mag_4, p.mag_5, p.mag_6, d.psd1, d.psd2, d.psd3
-  FROM series s
-  JOIN vel v USING (subject_id, meal_ts) JOIN acc a USING (subject_id, meal_ts)
-  JOIN ent e USING (subject_id, meal_ts) JOIN quart q USING (subject_id, meal_ts)
-  JOIN peaks p USING (subject_id, meal_ts) JOIN psd d USING (subject_id, meal_ts)
-)
 SELECT subject_id, meal_ts, acceleration_min, acceleration_max, acceleration_mean FROM features

@@ -1,40 +1,5 @@
 -- Per isolated meal, the nearest bolus within an hour either side: smallest |lag|, then earlier, then larger dose.
-WITH cgm AS (
-  SELECT subject_id,
-         CASE WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-               AND regexp_full_match(time_text, '[0-9]{1,2}:[0-9]{2}:[0-9]{2}')
-              THEN try_strptime(date_text || ' ' || time_text, '%m/%d/%Y %H:%M:%S') END AS ts,
-         CASE WHEN isnan(sensor_glucose) THEN NULL ELSE sensor_glucose END AS glucose
-  FROM cgm_rows
-),
-readings AS (
-  SELECT subject_id, ts, max(glucose) AS glucose FROM cgm WHERE ts IS NOT NULL GROUP BY subject_id, ts
-),
-pump AS (
-  SELECT DISTINCT subject_id,
-         CASE WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-               AND regexp_full_match(time_text, '[0-9]{1,2}:[0-9]{2}:[0-9]{2}')
-              THEN try_strptime(date_text || ' ' || time_text, '%m/%d/%Y %H:%M:%S') END AS ts,
-         alarm,
-         CASE WHEN isnan(carb_input_g) THEN NULL ELSE carb_input_g END AS carb_input_g,
-         CASE WHEN isnan(bolus_delivered_u) THEN NULL ELSE bolus_delivered_u END AS bolus_delivered_u,
-         CASE WHEN isnan(basal_rate_u_h) THEN NULL ELSE basal_rate_u_h END AS basal_rate_u_h,
-         CASE WHEN isnan(bg_reading) THEN NULL ELSE bg_reading END AS bg_reading,
-         event_marker
-  FROM pump_rows
-),
-intakes AS (
-  SELECT subject_id, ts, carb_input_g AS carbs FROM pump
-  WHERE ts IS NOT NULL AND carb_input_g IS NOT NULL AND carb_input_g <> 0
-),
-ordered AS (
-  SELECT *, lead(ts) OVER (PARTITION BY subject_id ORDER BY ts, carbs) AS next_ts FROM intakes
-),
-meals AS (
-  SELECT subject_id, ts AS meal_ts, carbs FROM ordered
-  WHERE next_ts IS NULL OR next_ts >= ts + INTERVAL 2 HOUR
-),
-boluses AS (
+WITH boluses AS (
   SELECT subject_id, ts AS bolus_ts, bolus_delivered_u AS bolus_u FROM pump
   WHERE ts IS NOT NULL AND bolus_delivered_u IS NOT NULL AND bolus_delivered_u > 0
 ),

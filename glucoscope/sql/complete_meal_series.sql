@@ -1,68 +1,2 @@
 -- Thirty thinned readings in time order per complete window.
-WITH cgm AS (
-  SELECT subject_id,
-         CASE WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-               AND regexp_full_match(time_text, '[0-9]{1,2}:[0-9]{2}:[0-9]{2}')
-              THEN try_strptime(date_text || ' ' || time_text, '%m/%d/%Y %H:%M:%S') END AS ts,
-         CASE WHEN isnan(sensor_glucose) THEN NULL ELSE sensor_glucose END AS glucose
-  FROM cgm_rows
-),
-readings AS (
-  SELECT subject_id, ts, max(glucose) AS glucose FROM cgm WHERE ts IS NOT NULL GROUP BY subject_id, ts
-),
-pump AS (
-  SELECT DISTINCT subject_id,
-         CASE WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-               AND regexp_full_match(time_text, '[0-9]{1,2}:[0-9]{2}:[0-9]{2}')
-              THEN try_strptime(date_text || ' ' || time_text, '%m/%d/%Y %H:%M:%S') END AS ts,
-         alarm,
-         CASE WHEN isnan(carb_input_g) THEN NULL ELSE carb_input_g END AS carb_input_g,
-         CASE WHEN isnan(bolus_delivered_u) THEN NULL ELSE bolus_delivered_u END AS bolus_delivered_u,
-         CASE WHEN isnan(basal_rate_u_h) THEN NULL ELSE basal_rate_u_h END AS basal_rate_u_h,
-         CASE WHEN isnan(bg_reading) THEN NULL ELSE bg_reading END AS bg_reading,
-         event_marker
-  FROM pump_rows
-),
-intakes AS (
-  SELECT subject_id, ts, carb_input_g AS carbs FROM pump
-  WHERE ts IS NOT NULL AND carb_input_g IS NOT NULL AND carb_input_g <> 0
-),
-ordered AS (
-  SELECT *, lead(ts) OVER (PARTITION BY subject_id ORDER BY ts, carbs) AS next_ts FROM intakes
-),
-meals AS (
-  SELECT subject_id, ts AS meal_ts, carbs FROM ordered
-  WHERE next_ts IS NULL OR next_ts >= ts + INTERVAL 2 HOUR
-),
-present AS (SELECT subject_id, ts FROM readings WHERE glucose IS NOT NULL),
-anchors AS (
-  SELECT m.subject_id, m.meal_ts, p.ts AS anchor_ts, m.carbs,
-         CAST(floor((m.carbs - min(m.carbs) OVER (PARTITION BY m.subject_id)) / 20) AS BIGINT) AS label
-  FROM meals m ASOF LEFT JOIN present p ON p.subject_id = m.subject_id AND p.ts >= m.meal_ts
-),
-eligible AS (
-  SELECT * FROM anchors
-  WHERE subject_id IN (SELECT subject_id FROM meals GROUP BY subject_id HAVING count(*) >= 30)
-),
-win AS (
-  SELECT e.subject_id, e.meal_ts, r.ts, r.glucose
-  FROM eligible e JOIN readings r
-    ON r.subject_id = e.subject_id AND r.glucose IS NOT NULL
-   AND r.ts >= e.anchor_ts - INTERVAL 30 MINUTE AND r.ts < e.anchor_ts + INTERVAL 2 HOUR
-),
-thin AS (
-  SELECT subject_id, meal_ts, ts, glucose FROM (
-    SELECT *, lead(ts) OVER (PARTITION BY subject_id, meal_ts ORDER BY ts) AS nx FROM win
-  ) WHERE nx IS NULL OR nx >= ts + INTERVAL 300 SECOND
-),
-completeness AS (
-  SELECT e.subject_id, e.meal_ts, count(t.ts)::BIGINT AS n_readings, count(t.ts) = 30 AS complete
-  FROM eligible e LEFT JOIN thin t ON t.subject_id = e.subject_id AND t.meal_ts = e.meal_ts
-  GROUP BY e.subject_id, e.meal_ts
-),
-series AS (
-  SELECT t.subject_id, t.meal_ts, e.label, list(t.glucose ORDER BY t.ts) AS series
-  FROM thin t JOIN eligible e ON e.subject_id = t.subject_id AND e.meal_ts = t.meal_ts
-  GROUP BY t.subject_id, t.meal_ts, e.label HAVING count(*) = 30
-)
 SELECT subject_id, meal_ts, label, series FROM series

@@ -1,37 +1,13 @@
 -- Per kept day, segment and band with a hit: hits and hits x 100 / 288.
-WITH parsed AS (
-  SELECT subject_id,
-         CASE WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-               AND regexp_full_match(time_text, '[0-9]{1,2}:[0-9]{2}:[0-9]{2}')
-              THEN try_strptime(date_text || ' ' || time_text, '%m/%d/%Y %H:%M:%S') END AS ts,
-         CASE WHEN isnan(sensor_glucose) THEN NULL ELSE sensor_glucose END AS glucose
-  FROM cgm_rows
-),
-readings AS (
-  SELECT subject_id, ts, max(glucose) AS glucose FROM parsed WHERE ts IS NOT NULL GROUP BY subject_id, ts
-),
-switches AS (
-  SELECT subject_id, min(try_strptime(date_text || ' ' || time_text, '%m/%d/%Y %H:%M:%S')) AS switch_ts
-  FROM pump_rows
-  WHERE alarm = 'AUTO MODE ACTIVE PLGM OFF'
-    AND regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-    AND regexp_full_match(time_text, '[0-9]{1,2}:[0-9]{2}:[0-9]{2}')
-  GROUP BY subject_id
-  HAVING switch_ts IS NOT NULL
-),
-by_mode AS (
+WITH by_mode AS (
   SELECT r.subject_id, r.ts, r.glucose,
          CASE WHEN r.ts <= s.switch_ts THEN 'Auto Mode' ELSE 'Manual Mode' END AS mode,
          CAST(r.ts AS DATE) AS day
   FROM readings r JOIN switches s ON s.subject_id = r.subject_id
   WHERE r.glucose IS NOT NULL
 ),
-coverage AS (
-  SELECT subject_id, mode, day, count(*) AS n_readings FROM by_mode GROUP BY ALL
-),
-kept AS (
-  SELECT b.* FROM by_mode b JOIN coverage c USING (subject_id, mode, day) WHERE c.n_readings >= 231
-),
+coverage AS (  SELECT subject_id, mode, day, count(*) AS n_readings FROM by_mode GROUP BY ALL),
+kept AS (  SELECT b.* FROM by_mode b JOIN coverage c USING (subject_id, mode, day) WHERE c.n_readings >= 231),
 segmented AS (
   SELECT subject_id, mode, day, glucose, 'whole_day' AS segment FROM kept
   UNION ALL

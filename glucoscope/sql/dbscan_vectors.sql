@@ -1,7 +1,5 @@
 -- Exact DBSCAN of embeddings on their first four values: eps 0.7, 4 points per core.
-WITH RECURSIVE vec AS (
-  SELECT vec_id, label, CAST(embedding[1] AS DOUBLE) AS x0, CAST(embedding[2] AS DOUBLE) AS x1, CAST(embedding[3] AS DOUBLE) AS x2, CAST(embedding[4] AS DOUBLE) AS x3 FROM embeddings
-),
+WITH RECURSIVE vec AS (  SELECT vec_id, label, CAST(embedding[1] AS DOUBLE) AS x0, CAST(embedding[2] AS DOUBLE) AS x1, CAST(embedding[3] AS DOUBLE) AS x2, CAST(embedding[4] AS DOUBLE) AS x3 FROM embeddings),
 pts_id AS (SELECT row_number() OVER (ORDER BY vec_id) AS id, * FROM vec),
 pairs AS (
   SELECT p.id AS a, q.id AS b FROM pts_id p JOIN pts_id q ON p.id <> q.id

@@ -5,12 +5,14 @@ WITH sensor AS (
   FROM cgm_rows c LEFT JOIN uploads u USING (upload_id)
   WHERE regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND regexp_full_match(time_text, '[0-9]{1,2}:[0-9]{2}:[0-9]{2}')
   GROUP BY ALL
-), meter AS (
+),
+meter AS (
   SELECT DISTINCT subject_id, try_strptime(date_text || ' ' || time_text, '%m/%d/%Y %H:%M:%S') AS ts, bg_reading AS bg
   FROM pump_rows
   WHERE bg_reading > 0 AND NOT isnan(bg_reading)
     AND regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND regexp_full_match(time_text, '[0-9]{1,2}:[0-9]{2}:[0-9]{2}')
-), pairs AS (
+),
+pairs AS (
   SELECT bg, glucose, sensor_model,
          row_number() OVER (PARTITION BY m.subject_id, m.ts, bg ORDER BY abs(epoch(s.ts) - epoch(m.ts)), s.ts) AS place
   FROM meter m JOIN sensor s ON s.subject_id = m.subject_id AND s.ts BETWEEN m.ts - INTERVAL 300 SECOND AND m.ts + INTERVAL 300 SECOND

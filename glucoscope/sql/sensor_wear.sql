@@ -7,9 +7,7 @@ WITH parsed AS (
          CASE WHEN isnan(sensor_glucose) THEN NULL ELSE sensor_glucose END AS glucose
   FROM cgm_rows
 ),
-readings AS (
-  SELECT subject_id, ts FROM parsed WHERE ts IS NOT NULL GROUP BY subject_id, ts HAVING max(glucose) IS NOT NULL
-)
+readings AS (  SELECT subject_id, ts FROM parsed WHERE ts IS NOT NULL GROUP BY subject_id, ts HAVING max(glucose) IS NOT NULL)
 SELECT subject_id,
        CAST(date_trunc('month', ts) AS DATE) AS month,
        count(*)::BIGINT AS n_readings,
