@@ -644,8 +644,8 @@ def _daily_bands(kept_counts: DataFrame, _switches: DataFrame) -> DataFrame:
     return ranges.daily_band_pct(kept_counts)
 
 
-def _anchors(readings: DataFrame, entries: DataFrame) -> DataFrame:
-    return meals.meal_anchors(meals.isolated_meals(meals.meal_intakes(entries)), readings)
+def _anchored_meals(entries: DataFrame, anchors: DataFrame) -> DataFrame:
+    return meals.labelled_meals(meals.isolated_meals(meals.meal_intakes(entries)).join(anchors, ["subject_id", "meal_ts"], "left"))
 
 
 def daily_band_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -664,5 +664,5 @@ def time_in_range_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def meal_anchor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Isolated meals anchored to the first later reading, kept up to date as both tables stream in."""
     cols = ["subject_id", "meal_ts", "anchor_ts", "carbs", "label"]
-    schema = _anchors(_no_readings(spark), _no_entries(spark)).schema
-    return _followed(spark, tables_dir, "meal_anchor_stream", streams.derived_stream, _anchors, schema, cols)
+    schema = _anchored_meals(_no_entries(spark), spark.createDataFrame([], streams.ANCHORS)).schema
+    return _followed(spark, tables_dir, "meal_anchor_stream", streams.anchor_stream, _anchored_meals, schema, cols)

@@ -73,7 +73,11 @@ def meal_anchors(meals: DataFrame, readings: DataFrame, width: float = LABEL_WID
     per ``min_gap`` interval, so the per-subject window is bounded by the data span.
     """
     present = readings.where(F.col("glucose").isNotNull()).select("subject_id", "ts")
-    anchored = asof_forward(meals, present, event_ts="meal_ts", reading_ts="ts", out="anchor_ts")
+    return labelled_meals(asof_forward(meals, present, event_ts="meal_ts", reading_ts="ts", out="anchor_ts"), width)
+
+
+def labelled_meals(anchored: DataFrame, width: float = LABEL_WIDTH) -> DataFrame:
+    """Anchored isolated meals with their carbohydrate label, as :func:`meal_anchors` returns them."""
     origin = F.min("carbs").over(Window.partitionBy("subject_id"))
     return anchored.select(
         "subject_id", "meal_ts", "anchor_ts", "carbs",

@@ -179,3 +179,35 @@ def test_a_step_reads_only_files_of_its_uploads(spark, odd, monkeypatch):
     steps = incremental.merge_cgm_exports(spark, rows, uploads, f"{work}/readings", f"{work}/ledger", uploads_per_step=2)
     assert steps == len(seen) > 1 and all(n <= 2 for n, _ in seen)
     assert sum(len(files) for _, files in seen) == len(set().union(*(files for _, files in seen)))
+
+
+def test_a_batch_anchors_only_intakes_that_it_can_move(spark):
+    """Rows made up for the test; each file is one batch."""
+    work = tempfile.mkdtemp(prefix="anchors-")
+    cgm_in, pump_in = tempfile.mkdtemp(prefix="cgm-in-"), tempfile.mkdtemp(prefix="pump-in-")
+
+    def run(readings=(), intakes=()):
+        """Anchors written by the new batch, and the result after it, as hours."""
+        for rows, schema, folder in ((readings, CGM, cgm_in), (intakes, PUMP, pump_in)):
+            if rows:
+                spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        before = {r[0] for r in bucketed.read_manifest(spark, f"{work}/anchors")[1]}
+        streams.anchor_stream(spark, cgm_in, pump_in, work, f"{work}/ckpt", jobs._anchored_meals, buckets=4).awaitTermination()
+        new = [r[0] for r in bucketed.read_manifest(spark, f"{work}/anchors")[1] if r[0] not in before]
+        empty = spark.createDataFrame([], streams.ANCHORS)
+        written = bucketed._read_versions(spark, f"{work}/anchors", empty.schema, new).collect()
+        schema = jobs._anchored_meals(jobs._no_entries(spark), empty).schema
+        result = bucketed.read_published(spark, f"{work}/result", schema).collect()
+        return [sorted((r.meal_ts.hour, r.anchor_ts and r.anchor_ts.hour) for r in rows) for rows in (written, result)]
+
+    def reading(hour, glucose=100.0):
+        return (1, 1, hour, "1/2/2024", f"{hour}:30:00", glucose, None, None)
+
+    def intake(hour):
+        return (1, 1, hour, "1/2/2024", f"{hour}:00:00", None, 20.0, None, None, None, None)
+
+    assert run(intakes=[intake(6), intake(12)]) == [[(6, None), (12, None)]] * 2
+    assert run([reading(9), reading(15), reading(6, None)]) == [[(6, 9), (12, 15)]] * 2
+    assert run([reading(7), reading(16), reading(4)]) == [[(6, 7)], [(6, 7), (12, 15)]]
+    # A late intake: the one before it is no longer isolated, and its own anchor comes from the stored readings.
+    assert run(intakes=[intake(7)]) == [[(7, 7)], [(7, 7), (12, 15)]]
