@@ -40,13 +40,12 @@ def clinic_review_list(readings: DataFrame, span: int = REVIEW_DAYS) -> DataFram
     are of a full day's readings.  ``place`` 1 has lost most time in range; subjects without a
     covered day in the earlier span come last.
     """
-    days = covered_days(readings)
-    last = days.groupBy("subject_id").agg(F.max("day").alias("last_day"))
+    days = covered_days(readings).withColumn("last_day", F.max("day").over(Window.partitionBy("subject_id")))
     age = F.date_diff("last_day", "day")
     spans = {"recent": age < span, "previous": (age >= span) & (age < 2 * span)}
     counts = [F.count_if(chosen).alias(f"days_{name}") for name, chosen in spans.items()]
     hits = [F.sum(F.when(chosen, F.col(band))).alias(f"{band}_{name}") for band in ("in_range", "hypo") for name, chosen in spans.items()]
-    compared = days.join(last, "subject_id").where(age < 2 * span).groupBy("subject_id", "last_day").agg(*counts, *hits)
+    compared = days.where(age < 2 * span).groupBy("subject_id", "last_day").agg(*counts, *hits)
     # Hits are summed as whole numbers and divided once, so their order cannot matter.
     shares = {
         f"{band}_{name}": F.try_divide(F.col(f"{band}_{name}") * 100.0, F.col(f"days_{name}") * EXPECTED_PER_DAY)
