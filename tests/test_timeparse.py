@@ -23,6 +23,7 @@ CASES = [
     ("4/20/2025 ", "6:05:00", None),
     ("2025-04-20", "6:05:00", None),
     ("4/20/25", "6:05:00", None),
+    ("2025-4/20/2025", "6:05:00", None),
     (None, "6:05:00", None),
     ("4/20/2025", None, None),
 ]
