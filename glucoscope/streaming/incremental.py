@@ -1,8 +1,8 @@
 """Apply device exports to the readings or pump-entry table in arrival order, restartably.
 
 A ledger table records every applied upload.  Unapplied uploads are numbered in ``(uploaded_at,
-upload_id)`` order and a few of them form a step, which adds their rows and then appends
-them to the ledger.  A stop anywhere leaves either the ledger without the step (it is applied
+upload_id)`` order and so many of them form a step that it is worth a job; it adds their rows and
+then appends them to the ledger.  A stop anywhere leaves either the ledger without the step (it is applied
 again on restart, which the idempotent merge makes harmless) or the step fully recorded.
 Within one step the uploads' rows are merged together; the merge rules do not
 depend on order, so the result equals applying them one by one.
@@ -18,6 +18,10 @@ from glucoscope.session import work_dir
 from glucoscope.streaming.tables import DEFAULT_BUCKETS, PUMP_ENTRIES, READINGS, MergeRule, append, path_exists
 
 
+#: Export rows that a step adds, on average; every step has fixed costs, so small uploads share one.
+STEP_ROWS = 50_000_000
+
+
 def pending_uploads(spark: SparkSession, uploads: DataFrame, ledger_path: str, per_step: int) -> DataFrame:
     """Uploads that the ledger does not list, ``per_step`` of them in arrival order to each ``step``."""
     todo, first = uploads.select("upload_id", "uploaded_at"), 0
@@ -36,11 +40,14 @@ def apply_rows(rows: DataFrame, table_path: str, rule: MergeRule, buckets: int =
 
 
 def merge_exports(spark: SparkSession, rows: DataFrame, uploads: DataFrame, table_path: str, ledger_path: str, rule: MergeRule,
-                  uploads_per_step: int = 8, max_steps: int | None = None, buckets: int = DEFAULT_BUCKETS) -> int:
+                  uploads_per_step: int | None = None, max_steps: int | None = None, buckets: int = DEFAULT_BUCKETS) -> int:
     """Apply unapplied exports step by step until none is left (or ``max_steps``); returns steps run.
 
+    A step takes ``uploads_per_step`` exports, or without it as many as have ``STEP_ROWS`` rows on average.
     The rows are laid out by step once, so that each step reads only the files of its own uploads.
     """
+    if uploads_per_step is None:
+        uploads_per_step = max(1, STEP_ROWS * uploads.count() // max(1, rows.count()))
     todo = pending_uploads(spark, uploads, ledger_path, uploads_per_step)
     first, last = todo.agg(F.min("step"), F.max("step")).first()
     if first is None:

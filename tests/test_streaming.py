@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -211,3 +212,13 @@ def test_a_batch_anchors_only_intakes_that_it_can_move(spark):
     assert run([reading(7), reading(16), reading(4)]) == [[(6, 7)], [(6, 7), (12, 15)]]
     # A late intake: the one before it is no longer isolated, and its own anchor comes from the stored readings.
     assert run(intakes=[intake(7)]) == [[(7, 7)], [(7, 7), (12, 15)]]
+
+
+def test_small_uploads_share_a_step(spark, monkeypatch):
+    rows = spark.createDataFrame([r for d in range(1, 21) for r in _readings_of(d, n=6, upload=d)], CGM)
+    uploads = spark.createDataFrame([(d, dt.datetime(2024, 1, 1) + dt.timedelta(days=d)) for d in range(1, 21)], "upload_id long, uploaded_at timestamp_ntz")
+    work = tempfile.mkdtemp(prefix="merge-")
+    assert incremental.merge_cgm_exports(spark, rows, uploads, f"{work}/readings", f"{work}/ledger", buckets=2) == 1
+    assert bucketed.read_readings(spark, f"{work}/readings").count() == 120
+    monkeypatch.setattr(incremental, "STEP_ROWS", 60)
+    assert incremental.merge_cgm_exports(spark, rows, uploads, f"{work}/others", f"{work}/other_ledger", buckets=2) == 2
