@@ -222,3 +222,12 @@ def test_small_uploads_share_a_step(spark, monkeypatch):
     assert bucketed.read_readings(spark, f"{work}/readings").count() == 120
     monkeypatch.setattr(incremental, "STEP_ROWS", 60)
     assert incremental.merge_cgm_exports(spark, rows, uploads, f"{work}/others", f"{work}/other_ledger", buckets=2) == 2
+
+
+def test_small_files_share_a_batch(spark):
+    incoming, work = tempfile.mkdtemp(prefix="incoming-"), tempfile.mkdtemp(prefix="stream-")
+    for day in range(1, 6):
+        spark.createDataFrame(_readings_of(day, n=6), CGM).coalesce(1).write.mode("append").parquet(incoming)
+    streams.ingest_cgm_stream(spark, incoming, f"{work}/readings", f"{work}/ckpt", buckets=2).awaitTermination()
+    assert len(bucketed.read_manifest(spark, f"{work}/readings")[1]) == 1
+    assert bucketed.read_readings(spark, f"{work}/readings").count() == 30
