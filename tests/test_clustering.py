@@ -138,6 +138,29 @@ def test_dbscan_compares_few_pairs_of_spread_points(spark, monkeypatch):
     assert compared < 0.2 * 3000**2
 
 
+def test_dbscan_compares_joined_points_only_once(monkeypatch):
+    import numpy as np
+    import pandas as pd
+
+    # Made-up points in a crowd whose links soon join all of them.
+    x = np.random.default_rng(4).normal(size=(4000, 5)) * 0.3
+    position = [f"p{i}" for i in range(5)]
+    points = pd.DataFrame(x, columns=position).assign(_id=range(4000), _w=1)
+    blocks = D._Blocks.__new__(D._Blocks)
+    blocks.position, blocks.eps, blocks.tree = position, 1.0, D._Tree(x, 4)
+    compared, of = [], D._Closeness.of
+    monkeypatch.setattr(D._Closeness, "of", lambda self, i, j: compared.append(len(i) * len(j)) or of(self, i, j))
+    links = D._link_block(points, points, blocks)
+    assert set(links["b"]) == {0} and set(links["a"]) == set(range(1, 4000))
+    assert sum(compared) < 0.2 * 4000**2
+
+
+def test_dbscan_leaves_infinite_positions_out(spark):
+    near = [(i, 0.1 * i, 0.0, 0.0, 0.0) for i in range(5)]
+    got = _dbscan_rows(spark, near + [(9, math.inf, 0.0, 0.0, 0.0), (10, math.nan, 0.0, 0.0, 0.0)], 0.6, 4)
+    assert got == _brute_force(near, 0.6, 4) | {9: (-1, "noise", 0), 10: (-1, "noise", 0)}
+
+
 def test_dbscan_scores_on_line_example(spark):
     out = D.dbscan(_line_points(spark), ["id"], ["x"], eps=1.0, min_samples=4)
     sse = E.cluster_sse(out, ["x"]).first()["sse"]
