@@ -5,10 +5,11 @@ other, repeated words and lines, length.  From labelled documents, pairs of a go
 one are drawn; the probability that the good one wins is the logistic function of the
 difference of their scores, which are linear in the features, and the weights maximise the
 likelihood of all drawn preferences.  The cut between bad and good is the quantile of the
-scores at which the share of bad labels lies.
+scores of all labelled documents at which the share of bad labels lies.
 
-The weights are fitted on at most ``sample`` labelled rows, picked by a hash of their key;
-every document is scored, each in its own partition.
+Every labelled document takes part: a hash of the key deals them out to groups of bounded size, each
+group fits weights to preferences among its own documents, and the mean over the groups counts.
+Every document is scored, each in its own partition.
 """
 
 from __future__ import annotations
@@ -17,16 +18,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, StructType
 
-from glucoscope.llm.store import fold, table, unused
+from glucoscope.llm.store import fold, stored, table, unused
 from glucoscope.llm.texts import as_bytes, slices
 
 THRESHOLD = 0.3
-SAMPLE = 8000
+#: Labelled documents of a group, on average, and the bins in which their scores are counted to find the cut.
+GROUP = 8000
+BINS = 1 << 16
 
 #: Coarse kind of each byte: small letter, capital, digit, space, line end, punctuation, start and rest of other characters.
 COARSE = np.full(256, 5, np.int64)
@@ -80,57 +84,76 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)) * (1 / THRESHOLD - 1))
 
 
-def fit(x: np.ndarray, good: np.ndarray, pairs: int = 20_000, steps: int = 400, decay: float = 1e-3, seed: int = 7) -> Ranking:
-    """Fit the weights to ``pairs`` preferences of a good over a bad row.
-
-    With one kind of label alone there is no preference to learn: every score is then on the
-    side of that label.
-    """
-    centre = x.mean(axis=0) if len(x) else np.zeros(x.shape[1])
-    up, down = np.flatnonzero(good), np.flatnonzero(~good)
-    weights = np.zeros(x.shape[1])
-    if not len(up) or not len(down):
-        return Ranking(centre, weights, 1.0 if len(down) else -1.0, 1.0)
-    rng = np.random.default_rng(seed)
+def fit(x: np.ndarray, good: np.ndarray, pairs: int = 20_000, steps: int = 400, decay: float = 1e-3, seed: int = 7) -> np.ndarray:
+    """Weights fitted to ``pairs`` preferences of a good over a bad row, or more if there are more rows; both kinds must occur."""
+    rng, pairs = np.random.default_rng(seed), max(pairs, len(x))
+    # Every row is in as many pairs as any other of its kind, or in one more.
+    up, down = (rng.permutation(np.resize(rng.permutation(np.flatnonzero(kind)), pairs)) for kind in (good, ~good))
     scale = x.std(axis=0) + 1e-3
-    diff = (x[rng.choice(up, pairs)] - x[rng.choice(down, pairs)]) / scale
+    diff = (x[up] - x[down]) / scale
+    weights = np.zeros(x.shape[1])
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for t in range(1, steps + 1):
         lost = 1 / (1 + np.exp(np.clip(diff @ weights, -30, 30)))
         slope = decay * weights - lost @ diff / pairs
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         weights = weights - 0.05 * (first / (1 - 0.9**t)) / (np.sqrt(second / (1 - 0.99**t)) + 1e-8)
-    weights /= scale
-    raw = np.sort((x - centre) @ weights)
-    k = len(down)
-    return Ranking(centre, weights, float(raw[k - 1] + raw[min(k, len(raw) - 1)]) / 2, max(float(raw.std()) / 4, 1e-6))
+    return weights / scale
 
 
-def learn(texts: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Ranking:
-    """Fit to the texts of ``labels`` (``doc_id``, ``quality`` 0 or 1), at most ``sample`` of them.
-
-    Rows with a null label or key are left out; more than ``sample`` are thinned by a hash of the key.
-    """
-    known = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
-    # A little more than the sample passes the hash, so the exact limit sorts few rows.
-    share = min(1.0, 1.1 * (sample + 100) / max(1, known.count()))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
-    chosen = known.where(place <= int(share * (1 << 32))).orderBy(place, "doc_id", "quality").limit(sample)
+def _labelled(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``good`` and the features ``x`` of every labelled text, stored."""
+    known = labels.where("quality is not null and doc_id is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             x = features(part.column("text")).astype(np.float32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("quality"), pa.array(list(x), pa.list_(pa.float32()))], ["quality", "x"]
-            )
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(list(x), pa.list_(pa.float32()))], ["doc_id", "x"])
+
+    # Features are smaller than texts, so they are what the join may have to shuffle.
+    rows = texts.select("doc_id", "text").mapInArrow(run, StructType([texts.schema["doc_id"], StructField("x", ArrayType(FloatType()))]))
+    return stored(rows.join(known, "doc_id").select("doc_id", "good", "x"), "labelled")
 
-    # At most ``sample`` keys are broadcast and as many rows of features come back.
-    labelled = texts.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
-    quality = labelled.schema["quality"]
-    rows = labelled.mapInArrow(run, StructType([quality, StructField("x", ArrayType(FloatType()))])).toArrow()
-    width = features(pa.array([""])).shape[1]
-    x = np.array(rows.column("x").to_pylist(), np.float64).reshape(-1, width)
-    return fit(x, rows.column("quality").to_numpy() == 1)
+
+def _cut(rows: DataFrame, weights: np.ndarray, bad: int) -> tuple[float, float]:
+    """Raw score that parts the lowest ``bad`` of the rows from the others, and the deviation of all raw scores."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(part.column("x").to_pylist(), float).reshape(-1, len(weights)) @ weights)], ["raw"])
+
+    raw = rows.select("x").mapInArrow(run, "raw double").checkpoint()
+    low, high, spread = raw.agg(F.min("raw"), F.max("raw"), F.stddev_pop("raw")).first()
+    place = F.floor((F.col("raw") - low) * (BINS / max(high - low, 1e-300)))
+    bins = raw.groupBy(place.alias("bin")).agg(F.count("raw").alias("n"), F.min("raw").alias("low"), F.max("raw").alias("high")).toPandas().sort_values("bin")
+    last = int(np.searchsorted(bins["n"].cumsum(), bad))
+    return float(bins["high"].iloc[last] + bins["low"].iloc[min(last + 1, len(bins) - 1)]) / 2, spread
+
+
+def learn(texts: DataFrame, labels: DataFrame, group: int = GROUP) -> Ranking:
+    """Fit to all texts of ``labels`` (``doc_id``, ``quality`` 0 or 1), about ``group`` of them at a time.
+
+    Rows with a null label or key are left out.  With one kind of label alone there is no preference to
+    learn: every score is then on the side of that label.
+    """
+    rows = _labelled(texts, labels)
+    n, good = rows.agg(F.count("good"), F.count_if("good")).first()
+    none = np.zeros(features(pa.array([""])).shape[1])
+    if good in (0, n):
+        return Ranking(none, none, 1.0 if n > good else -1.0, 1.0)
+
+    def weigh(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("doc_id")
+        kind = part["good"].to_numpy(dtype=bool)
+        found = [] if kind.all() or not kind.any() else fit(np.stack(part["x"]).astype(float), kind)
+        return pd.DataFrame({"feature": np.arange(len(found)), "weight": np.asarray(found, float)})
+
+    dealt = rows.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(-(-n // group))).alias("_group")).applyInPandas(weigh, "feature int, weight double")
+    # One row for each feature.
+    found = dealt.groupBy("feature").agg(F.avg("weight").alias("weight")).toPandas().sort_values("feature")
+    weights = found["weight"].to_numpy() if len(found) else none
+    cut, spread = _cut(rows, weights, n - good)
+    return Ranking(none, weights, cut, max(spread / 4, 1e-6))
 
 
 def with_scores(texts: DataFrame, ranking: Ranking, text: str = "text", out: str = "score") -> DataFrame:
@@ -148,16 +171,16 @@ def with_scores(texts: DataFrame, ranking: Ranking, text: str = "text", out: str
     return texts.mapInArrow(run, StructType([*kept, StructField(out, DoubleType())]))
 
 
-def document_quality(spark: SparkSession, tables_dir: str, sample: int = SAMPLE) -> DataFrame:
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labels outside the held-out fifth."""
     docs = table(spark, tables_dir, "documents", "doc_id", "text")
     labels = table(spark, tables_dir, "labels", "doc_id", "quality").where(fold("doc_id", 5) != 0)
-    return with_scores(docs, learn(docs, labels, sample)).select(
+    return with_scores(docs, learn(docs, labels)).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` (with ``doc_id`` and ``text``) that score at least ``THRESHOLD``."""
     score = unused(docs, "score")
-    return with_scores(docs, learn(docs, labels, sample), out=score).where(F.col(score) >= THRESHOLD).drop(score)
+    return with_scores(docs, learn(docs, labels), out=score).where(F.col(score) >= THRESHOLD).drop(score)

@@ -29,6 +29,16 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.with_languages(test, nothing).collect()} == {"und"}
 
 
+def test_quality_learns_from_every_label(spark):
+    # Made-up texts with more and more shouting; a third of them is labelled bad, the labels of some are wrong.
+    texts = [" ".join(w.upper() if i % 120 < k else w for i, w in enumerate(prose(k, 60).split())) for k in range(120)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(k, int((k < 80) != (k % 20 == 7))) for k in range(120)], "doc_id long, quality int")
+    bad = labels.where("quality = 0").count()
+    scores = [r.score for r in quality.with_scores(docs, quality.learn(docs, labels, 25)).collect()]
+    assert sum(s < quality.THRESHOLD for s in scores) == bad
+
+
 def test_quality_of_held_out_texts(spark):
     good, bad = [prose(k, 60) for k in range(40)], [prose(k, 60).upper().replace(" ", "!! ") for k in range(40)]
     docs = documents(spark, [*good, *bad, *ODD_TEXTS])
