@@ -155,6 +155,41 @@ def test_dbscan_compares_joined_points_only_once(monkeypatch):
     assert sum(compared) < 0.2 * 4000**2
 
 
+@pytest.mark.parametrize("chunk", [20, 5000])
+def test_clusters_without_counts_match_brute_force(spark, chunk):
+    import random
+
+    rnd = random.Random(5)
+    # Made-up points: a crowd, a smaller one at its edge, scattered ones and copies of a far one.
+    pts = [(i, *(rnd.gauss(0, 0.4) for _ in range(4))) for i in range(150)]
+    pts += [(200 + i, rnd.gauss(5, 0.3), *(rnd.gauss(0, 0.4) for _ in range(3))) for i in range(60)]
+    pts += [(300 + i, *(rnd.gauss(0, 2) for _ in range(4))) for i in range(90)] + [(400 + i, 9.0, 9.0, 9.0, 9.0) for i in range(3)]
+    df = spark.createDataFrame(pts, "id LONG, a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE")
+    out = D.dbscan(df, ["id"], ["a", "b", "c", "d"], 0.6, 4, chunk=chunk, counts=False)
+    assert "n_neighbours" not in out.columns
+    want = _brute_force(pts, 0.6, 4)
+    assert {r["id"]: (r["cluster"], r["role"]) for r in out.collect()} == {i: v[:2] for i, v in want.items()}
+    assert {v[1] for v in want.values()} == {"core", "border", "noise"} and max(v[0] for v in want.values()) > 0
+
+
+def test_dbscan_stops_comparing_points_with_enough_neighbours(monkeypatch):
+    import numpy as np
+    import pandas as pd
+
+    # Made-up points in a crowd and one far from it.
+    x = np.concatenate([np.random.default_rng(6).normal(size=(4000, 5)) * 0.3, np.full((1, 5), 9.0)])
+    position = [f"p{i}" for i in range(5)]
+    points = pd.DataFrame(x, columns=position).assign(_id=range(4001), _w=1)
+    blocks = D._Blocks.__new__(D._Blocks)
+    blocks.position, blocks.eps, blocks.tree = position, 1.0, D._Tree(x, 4)
+    compared, of = [], D._Closeness.of
+    monkeypatch.setattr(D._Closeness, "of", lambda self, i, j: compared.append(len(i) * len(j)) or of(self, i, j))
+    near = D._near_block(points, points, blocks, 4)
+    assert sorted(near["_id"]) == list(range(4001)) and (near["_n"][near["_id"] < 4000] >= 4).all()
+    assert near[near["_id"] == 4000][["_n", "_near"]].to_numpy().tolist() == [[1, 4000]]
+    assert sum(compared) < 0.2 * 4000**2
+
+
 def test_dbscan_leaves_infinite_positions_out(spark):
     near = [(i, 0.1 * i, 0.0, 0.0, 0.0) for i in range(5)]
     got = _dbscan_rows(spark, near + [(9, math.inf, 0.0, 0.0, 0.0), (10, math.nan, 0.0, 0.0, 0.0)], 0.6, 4)
